@@ -78,3 +78,64 @@ def path_segments(c) -> Column:
     path = F.when(has_authority(u), url_part(u, "path")).otherwise(
         F.regexp_extract(u, r"^([^?#]*)", 1))
     return F.filter(F.split(path, "/"), lambda s: s != "")
+
+
+# RFC 3986 appendix B: scheme, authority, path, query and fragment, each with
+# a "defined" marker group (1, 3, 6, 8) because an empty part differs from an
+# absent one.
+REF_RE = r"(?s)^(([^:/?#]+):)?(//([^/?#]*))?([^?#]*)(\?([^#]*))?(#(.*))?$"
+
+
+def _ref(c: Column, group: int) -> Column:
+    return F.regexp_extract(c, REF_RE, group)
+
+
+def remove_dot_segments(path: Column) -> Column:
+    """RFC 3986 section 5.2.4, as a fold over the path segments."""
+    absolute = path.startswith("/")
+    segs = F.split(path, "/", -1)
+    body = F.when(absolute, F.slice(segs, 2, F.greatest(F.size(segs) - 1, F.lit(0)))).otherwise(segs)
+    stack = F.aggregate(
+        body,
+        F.array().cast("array<string>"),
+        lambda acc, s: F.when(s == "..", F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))))
+        .when(s == ".", acc)
+        .otherwise(F.concat(acc, F.array(s))),
+    )
+    last = F.element_at(segs, -1)
+    stack = F.when(last.isin(".", ".."), F.concat(stack, F.array(F.lit("")))).otherwise(stack)
+    joined = F.array_join(stack, "/")
+    return F.when(absolute, F.concat(F.lit("/"), joined)).otherwise(joined)
+
+
+def resolve_url(base, ref) -> Column:
+    """Resolve ``ref`` against ``base`` by RFC 3986 section 5.2.2 (strict)."""
+    b, r = col_(base), col_(ref)
+    b_scheme, b_auth_def, b_auth, b_path, b_query_def, b_query = (
+        _ref(b, 2), _ref(b, 3), _ref(b, 4), _ref(b, 5), _ref(b, 6), _ref(b, 7))
+    r_scheme_def, r_scheme, r_auth_def, r_auth, r_path, r_query_def, r_query, r_frag_def, r_frag = (
+        _ref(r, 1), _ref(r, 2), _ref(r, 3), _ref(r, 4), _ref(r, 5), _ref(r, 6), _ref(r, 7), _ref(r, 8), _ref(r, 9))
+    merged = F.when((b_auth_def != "") & (b_path == ""), F.concat(F.lit("/"), r_path)).otherwise(
+        F.concat(F.regexp_extract(b_path, r"^(.*/)?[^/]*$", 1), r_path))
+    has_scheme = r_scheme_def != ""
+    has_auth = r_auth_def != ""
+    scheme = F.when(has_scheme, r_scheme).otherwise(b_scheme)
+    auth_def = F.when(has_scheme | has_auth, r_auth_def).otherwise(b_auth_def)
+    auth = F.when(has_scheme | has_auth, r_auth).otherwise(b_auth)
+    path = (
+        F.when(has_scheme | has_auth, remove_dot_segments(r_path))
+        .when(r_path == "", b_path)
+        .when(r_path.startswith("/"), remove_dot_segments(r_path))
+        .otherwise(remove_dot_segments(merged))
+    )
+    use_base_query = ~has_scheme & ~has_auth & (r_path == "") & (r_query_def == "")
+    query_def = F.when(use_base_query, b_query_def).otherwise(r_query_def)
+    query = F.when(use_base_query, b_query).otherwise(r_query)
+    out = F.concat(
+        F.when(scheme != "", F.concat(scheme, F.lit(":"))).otherwise(F.lit("")),
+        F.when(auth_def != "", F.concat(F.lit("//"), auth)).otherwise(F.lit("")),
+        path,
+        F.when(query_def != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
+        F.when(r_frag_def != "", F.concat(F.lit("#"), r_frag)).otherwise(F.lit("")),
+    )
+    return F.when(b.isNotNull() & r.isNotNull(), out)
