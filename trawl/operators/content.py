@@ -212,11 +212,12 @@ def _prop_values(itemprop: str, field: str, tag: str | None = None, page: str =
 
 def page_metadata_cols(page: str = "page") -> dict[str, Column]:
     """Seven declared fields from ordered selector lists; first non-blank wins."""
-    m = lambda a, v: _meta_values(a, v, page=page)
+    def m(attr, value):
+        return _meta_values(attr, value, page=page)
     links = F.col(f"{page}.links")
     times = F.transform(F.filter(F.col(f"{page}.props"), lambda p: p["tag"] == "time"), lambda p: p["datetime"])
-    meta_itemprop = lambda v: F.transform(
-        F.filter(F.col(f"{page}.metas"), lambda x: x["itemprop"] == v), lambda x: x["content"])
+    def meta_itemprop(value):
+        return F.transform(F.filter(F.col(f"{page}.metas"), lambda x: x["itemprop"] == value), lambda x: x["content"])
     return {
         "canonical": first_nonblank(F.transform(F.filter(links, lambda l: l["rel"] == "canonical"),
                                                 lambda l: l["href"])),
