@@ -213,3 +213,38 @@ def audit_sample(events: DataFrame, every: int = 10) -> tuple[DataFrame, Column]
     """
     h = F.conv(F.substring(F.sha1(F.col("url")), 1, 8), 16, 10).cast("long")
     return events.filter(h % every == 0), F.count(F.lit(1))
+
+
+def dedupe_discoveries(events: DataFrame, gap_s: int = 3600) -> DataFrame:
+    """Per url in (ts, seq) order, keep an event when it is the url's first or at
+    least ``gap_s`` seconds after the last kept one.
+
+    The rule is sequential per url, so events are hash-partitioned by url and
+    sorted within partitions (Spark's sort spills to disk), then one streaming
+    pass per partition keeps only the last kept time of the current url:
+    memory stays constant even for a url holding a large share of events.
+    Input: seq, url, ts. Output: seq, url, ts.
+    """
+    x = events.select("seq", "url", "ts").repartition("url").sortWithinPartitions("url", "ts", "seq")
+    gap = gap_s * 1_000_000
+
+    def keep_first_in_gap(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        current, last_kept = None, None
+        for b in batches:
+            urls = b.column(b.schema.get_field_index("url")).to_pylist()
+            micros = pc.cast(b.column(b.schema.get_field_index("ts")), pa.int64()).to_pylist()
+            mask = []
+            for u, t in zip(urls, micros):
+                if u != current:
+                    current, last_kept = u, None
+                if last_kept is None or t - last_kept >= gap:
+                    mask.append(True)
+                    last_kept = t
+                else:
+                    mask.append(False)
+            yield b.filter(pa.array(mask, type=pa.bool_()))
+
+    return x.mapInArrow(keep_first_in_gap, x.schema)
