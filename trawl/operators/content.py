@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trawl.session import spread
 from trawl.functions.text import blank_to_null, collapse_ws, strip_ws, word_count
 
 MAX_CLEAN_CHARS = 900_000
@@ -82,7 +83,7 @@ def decode_bodies(captures: DataFrame, keep=("url",)) -> DataFrame:
     """
     labels = [first_meta(k) for k in CHARSET_KEYS]
     dec = _decode_udf()(F.col("content"), F.array(*labels))
-    return captures.select(
+    return spread(captures).select(
         "capture_id", *keep, dec.alias("d")
     ).select("capture_id", *keep, "d.charset", "d.html", "d.invalid")
 

@@ -219,13 +219,13 @@ def robots_decision(path: Column, rules: Column) -> tuple[Column, Column]:
 def apply_robots(frontier: DataFrame, robots: DataFrame, agent: str = "friendlybot") -> DataFrame:
     """Whether each frontier url may be fetched under its host's robots rules."""
     policy = host_robots_policy(robots, agent)
-    urls = frontier.select("url", clean_host(F.col("url")).alias("host"))
-    j = urls.join(policy, "host", "left")
     u = strip_ws(F.col("url"))
     path = url_part(u, "path")
     query = url_part(u, "query")
     target = F.concat(F.when(path == "", F.lit("/")).otherwise(path), query)
-    allowed, matched = robots_decision(target, F.col("rules"))
+    urls = frontier.select("url", clean_host(F.col("url")).alias("host"), target.alias("_target"))
+    j = urls.join(policy, "host", "left")
+    allowed, matched = robots_decision(F.col("_target"), F.col("rules"))
     return j.select("url", "host", allowed.alias("allowed"), matched.alias("matched"), "crawl_delay_s")
 
 

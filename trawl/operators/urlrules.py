@@ -49,9 +49,17 @@ def rewrite_urls(df: DataFrame, rules: DataFrame, url: str = "url", sort_query:
 
 def shape_reason(url: Column, max_length: int = 2048, max_repeat: int = 3) -> Column:
     """'too_long', 'repeated_segment' or null for an acceptable URL shape."""
-    segs = path_segments(url)
-    repeated = F.exists(
-        F.array_distinct(segs), lambda s: F.size(F.filter(segs, lambda x: x == s)) > max_repeat)
+    # longest run of equal segments after sorting; the lambda only reads its own arguments,
+    # so the segment split runs once per url
+    runs = F.aggregate(
+        F.array_sort(path_segments(url)),
+        F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0).alias("run"), F.lit(0).alias("best")),
+        lambda acc, s: F.struct(
+            s.alias("prev"),
+            F.when(acc["prev"] == s, acc["run"] + 1).otherwise(F.lit(1)).alias("run"),
+            F.greatest(acc["best"], F.when(acc["prev"] == s, acc["run"] + 1).otherwise(F.lit(1))).alias("best")),
+    )
+    repeated = runs["best"] > max_repeat
     return F.when(F.length(url) > max_length, F.lit("too_long")).when(repeated, F.lit("repeated_segment"))
 
 

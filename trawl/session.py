@@ -12,7 +12,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings the page jobs rely on. Small Arrow batches bound the
 # memory of the parse step, whose rows can be up to a megabyte of HTML each.
@@ -61,6 +61,20 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a narrow scan as many partitions as the cluster has cores.
+
+    Python work (decoding, parsing) runs once per partition task; a table
+    stored as a few large files would otherwise be parsed by a few tasks. A
+    scan that already has enough splits (any large table) is left as it is,
+    so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "trawl") -> SparkSession:
     """A local session for development and tests (no web UI)."""
     spark = (
