@@ -94,3 +94,25 @@ def test_language_detection_held_out_accuracy(spark):
     total = j.count()
     right = j.filter(F.col("top_lang") == F.col("label")).count()
     assert total > 0 and right / total >= 0.95
+
+
+def test_url_duplicates_match_a_brute_force_grouping(spark):
+    base = data_dir("odd")
+    got = {(r["canonical"], r["url"], r["variants"]) for r in link_jobs.url_duplicates(spark, base).collect()}
+    canon = ur.canonical_urls(read_table(spark, base, "frontier"), read_table(spark, base, "rewrite_rules"))
+    groups = {}
+    for r in canon.collect():
+        groups.setdefault(r["canonical"], []).append(r["url"])
+    want = {(c, u, len(us)) for c, us in groups.items() if len(us) >= 2 for u in us}
+    assert got == want
+
+
+def test_canonical_url_examples(spark):
+    rules = spark.createDataFrame([
+        (1, "(?i);jsessionid=[^?#&]*", ""), (2, "#.*$", ""), (3, r"\?&", "?"), (4, "&{2,}", "&"),
+        (5, "[?&]+$", ""), (6, r"(?i)([?&])(utm_[a-z]+|fbclid|gclid)=[^&#]*&?", "$1"), (7, "(?<!:)/{2,}", "/")],
+        "position int, pattern string, replacement string")
+    urls = spark.createDataFrame([("https://e.com/p;jsessionid=AB?x=1",), ("HTTPS://E.com:443/p?x=1",),
+                                  ("https://e.com//p?utm_source=a&x=1",)], "url string")
+    got = {r["url"]: r["canonical"] for r in ur.canonical_urls(urls, rules).collect()}
+    assert set(got.values()) == {"https://e.com/p?x=1"}

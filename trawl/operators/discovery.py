@@ -124,6 +124,9 @@ _GROUP_KINDS = ("user-agent", "allow", "disallow", "crawl-delay")
 def robots_lines(robots: DataFrame) -> DataFrame:
     """Recognised robots.txt lines with their group and the group's agents.
 
+    Consecutive user-agent lines open a group (sitemap lines do not break a
+    run). Group ids are a running count per file and the agents of a group are
+    collected over a window of that group, so each file is read in one pass.
     Columns: robots_url, host, position, kind, value, group_id, agents
     (agents is null for sitemap lines and lines outside any group).
     """
@@ -136,21 +139,18 @@ def robots_lines(robots: DataFrame) -> DataFrame:
     rec = lines.select("robots_url", "host", F.col("position").cast("int").alias("position"),
                        field.alias("kind"), value.alias("value")).filter(
         F.col("kind").isin(*_GROUP_KINDS, "sitemap"))
-    grouped = rec.filter(F.col("kind") != "sitemap")
     w = Window.partitionBy("robots_url").orderBy("position")
     is_ua = F.col("kind") == "user-agent"
-    prev_ua = F.lag(is_ua, 1).over(w)
-    starts = grouped.withColumn("_start", (is_ua & ~F.coalesce(prev_ua, F.lit(False))).cast("int"))
-    with_gid = starts.withColumn("group_id", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    agents = with_gid.filter(is_ua).groupBy("robots_url", "group_id").agg(
-        F.array_distinct(F.collect_list(F.lower("value"))).alias("agents"))
-    rules = with_gid.filter(~is_ua & (F.col("group_id") > 0)).join(agents, ["robots_url", "group_id"], "left")
-    ua_rows = with_gid.filter(is_ua).join(agents, ["robots_url", "group_id"], "left")
-    sitemaps = rec.filter(F.col("kind") == "sitemap").select(
+    grouped_kind = F.when(F.col("kind") != "sitemap", F.col("kind"))
+    prev_kind = F.last(grouped_kind, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    start = (is_ua & (F.coalesce(prev_kind, F.lit("")) != "user-agent")).cast("int")
+    with_gid = rec.withColumn("group_id", F.sum(start).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    g = Window.partitionBy("robots_url", "group_id")
+    agents = F.array_distinct(F.collect_list(F.when(is_ua, F.lower("value"))).over(g))
+    keep = (F.col("kind") != "sitemap") & (F.col("group_id") > 0)
+    return with_gid.withColumn("agents", F.when(keep & (F.size(agents) > 0), agents)).select(
         "robots_url", "host", "position", "kind", "value",
-        F.lit(None).cast("long").alias("group_id"), F.lit(None).cast("array<string>").alias("agents"))
-    cols = ["robots_url", "host", "position", "kind", "value", "group_id", "agents"]
-    return rules.select(*cols).unionByName(ua_rows.select(*cols)).unionByName(sitemaps.select(*cols))
+        F.when(F.col("kind") != "sitemap", F.col("group_id")).alias("group_id"), "agents")
 
 
 def _delay_text(value: Column) -> Column:
@@ -161,14 +161,15 @@ def _delay_text(value: Column) -> Column:
 def robots_rules(robots: DataFrame) -> DataFrame:
     """Rule table: one row per allow/disallow/crawl-delay line per agent, plus sitemap lines."""
     lines = robots_lines(robots)
-    rules = lines.filter(F.col("kind").isin("allow", "disallow", "crawl-delay") & F.col("agents").isNotNull())
-    rules = rules.filter(~((F.col("kind") == "disallow") & (F.col("value") == "")))
-    rules = rules.withColumn("value", F.when(F.col("kind") == "crawl-delay", _delay_text(F.col("value")))
-                             .otherwise(F.col("value"))).filter(F.col("value").isNotNull())
-    per_agent = rules.select("host", F.explode("agents").alias("agent"), "position", "kind", "value")
-    sm = lines.filter(F.col("kind") == "sitemap").select(
-        "host", F.lit(None).cast("string").alias("agent"), "position", "kind", "value")
-    return per_agent.unionByName(sm).dropDuplicates(["host", "position", "agent"])
+    kind = F.col("kind")
+    value = F.when(kind == "crawl-delay", _delay_text(F.col("value"))).otherwise(F.col("value"))
+    wanted = ((kind == "sitemap")
+              | (kind.isin("allow", "disallow", "crawl-delay") & F.col("agents").isNotNull()
+                 & ~((kind == "disallow") & (F.col("value") == ""))))
+    agents = F.when(kind == "sitemap", F.array(F.lit(None).cast("string"))).otherwise(F.col("agents"))
+    rows = lines.filter(wanted).select("host", F.explode(agents).alias("agent"), "position", "kind",
+                                       value.alias("value"))
+    return rows.filter(F.col("value").isNotNull()).dropDuplicates(["host", "position", "agent"])
 
 
 def _pattern_regex(value: Column) -> Column:
@@ -182,27 +183,32 @@ def _pattern_regex(value: Column) -> Column:
 def host_robots_policy(robots: DataFrame, agent: str = "friendlybot") -> DataFrame:
     """Per host, the rules of the groups used by ``agent`` (else '*') and their crawl delay.
 
+    One pass: a window per host tells whether any group names the agent, the
+    chosen groups' lines are filtered, and one aggregate per host collects the
+    rules (bounded by the file size) and the largest crawl delay.
     Columns: host, rules array<struct<value, allow, plain, regex>>, crawl_delay_s.
     """
     lines = robots_lines(robots).filter(F.col("agents").isNotNull()).withColumn("host", F.lower("host"))
     me = agent.lower()
     named = F.array_contains("agents", F.lit(me))
     star = F.array_contains("agents", F.lit("*"))
-    choice = lines.groupBy("host").agg(F.max(named.cast("int")).alias("_named"), F.max(star.cast("int")).alias("_star"))
-    chosen = lines.join(choice, "host").filter(
-        F.when(F.col("_named") == 1, named).when(F.col("_star") == 1, star).otherwise(F.lit(False)))
-    rules = chosen.filter(F.col("kind").isin("allow", "disallow") &
-                          ~((F.col("kind") == "disallow") & (F.col("value") == "")))
-    rules = rules.select("host", "group_id", "position", "kind", "value").dropDuplicates(["host", "position"])
+    h = Window.partitionBy("host")
+    flagged = (lines.withColumn("_any_named", F.max(named.cast("int")).over(h) == 1)
+               .withColumn("_any_star", F.max(star.cast("int")).over(h) == 1))
+    chosen = flagged.filter(F.when(F.col("_any_named"), named).when(F.col("_any_star"), star)
+                            .otherwise(F.lit(False)))
+    is_rule = F.col("kind").isin("allow", "disallow") & ~((F.col("kind") == "disallow") & (F.col("value") == ""))
     rule_struct = F.struct(
-        F.col("value"), (F.col("kind") == "allow").alias("allow"),
+        F.col("position"), F.col("value"), (F.col("kind") == "allow").alias("allow"),
         (~F.col("value").contains("*") & ~F.col("value").endswith("$")).alias("plain"),
         _pattern_regex(F.col("value")).alias("regex"))
-    per_host = rules.groupBy("host").agg(F.collect_list(rule_struct).alias("rules"))
-    delays = chosen.filter(F.col("kind") == "crawl-delay").select("host", _delay_text(F.col("value")).alias("d"))
-    delay = delays.groupBy("host").agg(F.max(F.col("d").cast("double")).alias("crawl_delay_s"))
-    hosts = chosen.select("host").distinct()
-    return hosts.join(per_host, "host", "left").join(delay, "host", "left")
+    delay = F.when(F.col("kind") == "crawl-delay", _delay_text(F.col("value")).cast("double"))
+    per_host = chosen.groupBy("host").agg(
+        F.array_distinct(F.collect_list(F.when(is_rule, rule_struct))).alias("_r"),
+        F.max(delay).alias("crawl_delay_s"))
+    return per_host.select("host", F.transform("_r", lambda r: F.struct(
+        r["value"].alias("value"), r["allow"].alias("allow"), r["plain"].alias("plain"),
+        r["regex"].alias("regex"))).alias("rules"), "crawl_delay_s")
 
 
 def robots_decision(path: Column, rules: Column) -> tuple[Column, Column]:

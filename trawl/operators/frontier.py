@@ -233,3 +233,20 @@ def resolve_captures(frontier: DataFrame, captures: DataFrame, max_bytes: int =
         F.substring(body, 1, max_bytes).alias("body"),
         (F.octet_length(body) > max_bytes).alias("truncated"),
     )
+
+
+def capture_changes(captures: DataFrame) -> DataFrame:
+    """Input: url, capture_id, fetched_at, h (body hash). Per url with 2+ captures:
+    captures, distinct bodies, changes between consecutive captures, first and last fetch.
+
+    The window is partitioned by url, and a url's captures are its refetches,
+    so each window group stays small.
+    """
+    w = Window.partitionBy("url").orderBy("fetched_at", "capture_id")
+    prev = F.lag("h").over(w)
+    x = captures.withColumn("_changed", prev.isNotNull() & (prev != F.col("h")))
+    return x.groupBy("url").agg(
+        F.count(F.lit(1)).alias("captures"), F.count_distinct("h").alias("bodies"),
+        F.count_if("_changed").alias("changes"), F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+    ).filter(F.col("captures") >= 2)

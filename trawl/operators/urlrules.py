@@ -174,3 +174,13 @@ def lower_host(url) -> Column:
     u = strip_ws(col_(url))
     h = authority_host(url_part(u, "authority"))
     return F.when(has_authority(u) & (h != ""), h)
+
+
+def canonical_urls(df: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
+    """(url, canonical): the rewrite rules applied to the normalised url; rows without one are dropped."""
+    from trawl.functions.urls import normalize_url
+
+    rows = _collect_rules(rules, "position")
+    n = normalize_url(F.col(url))
+    return df.select(F.col(url).alias("url"), rewrite_expr(n, rows).alias("canonical")).filter(
+        F.col("canonical").isNotNull())

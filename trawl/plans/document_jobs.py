@@ -144,8 +144,9 @@ def extract_documents_of(spark: SparkSession, base: str, pages: DataFrame) -> Da
             "map<string,array<string>>"))), lambda e: F.struct(e["key"], F.get(e["value"], 0)))).alias("metadata"),
         country.alias("region"),
     )
-    content = pj.main_content_of(pages).select("capture_id", F.col("text").alias("content"))
-    desc = pj.descriptions_of(spark, pages)
+    main = pj.main_content_of(pages)
+    content = main.select("capture_id", F.col("text").alias("content"))
+    desc = pj.descriptions_of(spark, pages, main)
     kws = pj.keywords_of(pages)
     detected = pj.detected_languages_of(spark, base, pages).select(
         "capture_id", F.col("languages").alias("detected_languages"))

@@ -197,3 +197,23 @@ SELECT f.url, r.capture_id, r.http_status,
        octet_length(r.content) > 5242880 AS truncated
 FROM fetching f LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) r ON f.url = r.url
 """
+
+
+def capture_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per url with two or more captures: captures, distinct bodies, and body changes between
+    consecutive fetches (a recrawl-frequency signal). Body identity is the SHA-1 of the raw bytes."""
+    cap = read_table(spark, base, "captures").select("url", "capture_id", "fetched_at",
+                                                     F.sha1("content").alias("h"))
+    return fr.capture_changes(cap)
+
+
+CAPTURE_CHANGES_SQL = """
+WITH c AS (
+  SELECT url, capture_id, fetched_at, sha1(content) AS h,
+         lag(sha1(content)) OVER (PARTITION BY url ORDER BY fetched_at, capture_id) AS prev
+  FROM captures)
+SELECT url, count(*) AS captures, count(DISTINCT h) AS bodies,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> h) AS changes,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM c GROUP BY url HAVING count(*) >= 2
+"""

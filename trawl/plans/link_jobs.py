@@ -111,3 +111,20 @@ SELECT p.url,
             WHEN coalesce(worst, 0) > 3 THEN 'repeated_segment' END AS reason
 FROM p LEFT JOIN segs ON p.url = segs.url
 """
+
+
+def url_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Frontier urls that are variants of one canonical url.
+
+    canonical = the rewrite rules applied to the normalised url (scheme and
+    host case, default ports, empty path, fragment). One row per (canonical,
+    url) for canonical urls with at least two stored variants; the variant
+    count is a partial aggregate joined back, so a large group is never
+    gathered into one row or task.
+    """
+    frontier = _t(spark, base, "frontier")
+    rules = _t(spark, base, "rewrite_rules")
+    canon = ur.canonical_urls(frontier, rules)
+    counts = canon.groupBy("canonical").agg(F.count(F.lit(1)).alias("variants")).filter(F.col("variants") >= 2)
+    return canon.join(counts, "canonical").select("canonical", "url", "variants")
+

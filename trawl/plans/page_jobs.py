@@ -109,6 +109,9 @@ def main_content_of(pages: DataFrame, min_chars: int = 50, repeat_pages: int = 3
         (F.col("s.body") & ~F.col("s.boiler") & ~F.col("s.tabular")
          & (F.col("s.link_chars") * 2 <= F.col("s.chars"))).alias("ok"))
     segs = segs.filter(F.col("ok") & (F.col("text") != "")).withColumn("h", F.sha1("text"))
+    # two branches read the segments; a checkpoint keeps the parse from running twice
+    checkpoint_dir(pages.sparkSession)
+    segs = segs.checkpoint()
     repeated = (segs.select("host", "h", "capture_id").distinct().groupBy("host", "h")
                 .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= repeat_pages).select("host", "h"))
     tagged = segs.join(repeated.withColumn("rep", F.lit(True)), ["host", "h"], "left")
@@ -194,12 +197,16 @@ def _declared_description(pages: DataFrame) -> DataFrame:
     return pages.select("capture_id", desc.alias("declared"), src.alias("declared_source"))
 
 
-def descriptions_of(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """Description with its source; the summary is computed only for pages that need it."""
+def descriptions_of(spark: SparkSession, pages: DataFrame, main: DataFrame | None = None) -> DataFrame:
+    """Description with its source; the summary is computed only for pages that need it.
+
+    ``main`` is the main text of the pages when the caller already has it.
+    """
     declared = _declared_description(pages)
     need = declared.filter(F.col("declared").isNull()).select("capture_id")
-    mc = main_content_of(pages.join(need, "capture_id", "left_semi"))
-    gen = summarize(mc.select("capture_id", "text"))
+    if main is None:
+        main = main_content_of(pages.join(need, "capture_id", "left_semi"))
+    gen = summarize(main.join(need, "capture_id", "left_semi").select("capture_id", "text"))
     j = declared.join(gen, "capture_id", "left")
     d = F.coalesce("declared", F.when(~is_blank("summary"), F.col("summary")))
     src = F.when(F.col("declared").isNotNull(), F.col("declared_source")).when(d.isNotNull(), F.lit("generated"))
@@ -315,12 +322,12 @@ def social_profiles(spark: SparkSession, base: str) -> DataFrame:
         "capture_id", ct.social_col(F.col("html")).alias("social"))
 
 
-def _country(pages: DataFrame) -> tuple[Column, Column]:
+def _country() -> tuple[Column, Column]:
     return ct.country_hint_cols(J.page_items(), host_col())
 
 
 def country_hints(spark: SparkSession, base: str) -> DataFrame:
-    country, source = _country(None)
+    country, source = _country()
     return parsed_pages(spark, base).select("capture_id", country.alias("country"), source.alias("source"))
 
 
@@ -345,7 +352,7 @@ def _dial_plan(spark: SparkSession, base: str) -> list:
 def phones_of(spark: SparkSession, base: str, pages: DataFrame) -> DataFrame:
     """Normalised phone and fax numbers: capture_id, kind, number, normalized."""
     plan = _dial_plan(spark, base)
-    country, _ = _country(pages)
+    country, _ = _country()
     x = pages.select(
         "capture_id", country.alias("region"),
         ct.phone_candidates_col(F.col("html"), C.body_text_col(), J.page_items()).alias("phone"),
