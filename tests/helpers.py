@@ -43,8 +43,6 @@ def _norm(v):
 
 
 def rows_of_spark(df) -> list[tuple]:
-    import os as _os
-    _os.environ.setdefault("TZ", "UTC")
     return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
 
 

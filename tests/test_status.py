@@ -145,3 +145,15 @@ def test_dedupe_discoveries_matches_brute_force(spark):
     rows = [(r["seq"], r["url"], r["ts"]) for r in good.select("seq", "url", "ts").collect()]
     got = sorted(r["seq"] for r in st.dedupe_discoveries(good).collect())
     assert got == brute_force_dedupe(rows, 3600)
+
+
+def test_approx_distinct_urls_error_bound(spark):
+    base = data_dir("sf0.1")
+    good, _ = st.normalize_status_events(read_table(spark, base, "status_events"))
+    approx = st.approx_distinct_urls(good)
+    exact = good.groupBy("host", st.utc_day(F.col("ts")).alias("day")).agg(F.count_distinct("url").alias("n"))
+    j = approx.join(exact, ["host", "day"]).collect()
+    small = [r for r in j if r["n"] < 100]
+    assert all(r["approx_urls"] == r["n"] for r in small)
+    ok = [r for r in j if abs(r["approx_urls"] - r["n"]) <= 0.05 * r["n"]]
+    assert len(ok) >= 0.95 * len(j)

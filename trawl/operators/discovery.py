@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trawl.functions.text import is_blank, strip_ws
 from trawl.functions.urls import resolve_url, url_part
 from trawl.operators.urlrules import clean_host, lower_host
+from trawl.session import cut
 
 SKIPPED_HREF = r"(?i)^(javascript:|mailto:|tel:|#)"
 
@@ -252,24 +253,24 @@ def expand_frontier(frontier: DataFrame, links: DataFrame, accepted, max_depth:
     """Grow the frontier from its depth-0 urls through links, keeping minimum depths.
 
     ``links`` has src_url and dst_url; ``accepted(col)`` is the url filter a
-    target must pass. One join per round; each round's level is checkpointed
-    so the lineage stays flat; a round that adds nothing stops the loop
+    target must pass. One join per round; each round's level is written
+    to a table so the lineage stays flat; a round that adds nothing stops the loop
     (cycles terminate because reached urls are anti-joined away).
     """
     start = (frontier.filter(F.coalesce(F.col("depth"), F.lit(0)) == 0)
              .select(strip_ws("url").alias("url")).distinct().withColumn("depth", F.lit(0)))
     edges = (links.select(strip_ws("src_url").alias("src"), F.col("dst_url").alias("dst"))
              .filter(F.col("dst").isNotNull()).distinct())
-    edges = edges.filter(accepted(F.col("dst"))).checkpoint()
-    reached = start.checkpoint()
+    edges = cut(edges.filter(accepted(F.col("dst"))), "expand_edges")
+    reached = cut(start, "expand_level")
     level = reached
     for d in range(1, max_depth + 1):
         nxt = (level.join(edges, level["url"] == edges["src"]).select(F.col("dst").alias("url")).distinct()
                .join(reached.select("url"), "url", "left_anti").withColumn("depth", F.lit(d)))
-        nxt = nxt.checkpoint()
+        nxt = cut(nxt, "expand_level")
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint()
+        reached = reached.unionByName(nxt)
         level = nxt
     return reached.select("url", F.col("depth").cast("int").alias("depth"))
 

@@ -177,15 +177,17 @@ def crawl_metrics(events: DataFrame, width: str = "30 seconds") -> DataFrame:
     )
 
 
-def approx_distinct_urls(events: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Events and HyperLogLog++ distinct urls per (host, UTC day).
+def approx_distinct_urls(events: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Events and approximate distinct urls per (host, UTC day).
 
-    ``rsd`` 0.02 keeps the relative error within 5% for well over 95% of
-    groups; HLL++ is exact-by-construction (sparse mode) for small groups.
+    A DataSketches HLL sketch per group (mergeable, so it is combined map-side
+    like any partial aggregate). With ``lg_k`` 12 the relative standard error
+    is about 1.6%, so 5% holds for well over 95% of groups; small groups stay
+    in the sketch's exact list/set modes.
     """
     return events.groupBy("host", utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("url", rsd).alias("approx_urls"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_k)).alias("approx_urls"),
     )
 
 

@@ -19,7 +19,7 @@ from trawl.operators import languages as lg
 from trawl.operators import status as st
 from trawl.operators import urlrules as ur
 from trawl.plans import page_jobs as pj
-from trawl.session import job_dir, tune
+from trawl.session import cut, job_dir, tune
 from trawl.sources.snapshots import SnapshotStore
 from trawl.sources.tables import read_table
 
@@ -299,7 +299,7 @@ def crawl_round_of(spark: SparkSession, base: str, frontier: DataFrame, captures
     dec = dec.drop("html").join(chosen.select("capture_id", "html"), "capture_id")
     adm = C.admit_pages(dec).filter(F.col("reason").isNull()).select(
         "capture_id", "url", "metadata", "fetched_at", "html", "clean")
-    pages = C.page_elements(adm).checkpoint()
+    pages = cut(C.page_elements(adm), "round_pages")
     docs = extract_documents_of(spark, base, pages)
     index_store = SnapshotStore(spark, f"{run}/index")
     index_store.publish(index_layout(docs))

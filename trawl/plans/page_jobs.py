@@ -18,7 +18,7 @@ from trawl.operators import content as C
 from trawl.operators import jsonld as J
 from trawl.operators import keywords as kw
 from trawl.operators import languages as lg
-from trawl.session import checkpoint_dir, tune
+from trawl.session import cut, tune
 from trawl.sources.tables import read_table
 
 
@@ -33,9 +33,8 @@ def parsed_pages(spark: SparkSession, base: str, keep=("url",), keep_html: bool
 
 
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint under the session's checkpoint folder."""
-    checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a table under the session's checkpoint folder and read it back."""
+    return cut(df, "pages")
 
 
 def host_col(url: str = "url") -> Column:
@@ -109,9 +108,8 @@ def main_content_of(pages: DataFrame, min_chars: int = 50, repeat_pages: int = 3
         (F.col("s.body") & ~F.col("s.boiler") & ~F.col("s.tabular")
          & (F.col("s.link_chars") * 2 <= F.col("s.chars"))).alias("ok"))
     segs = segs.filter(F.col("ok") & (F.col("text") != "")).withColumn("h", F.sha1("text"))
-    # two branches read the segments; a checkpoint keeps the parse from running twice
-    checkpoint_dir(pages.sparkSession)
-    segs = segs.checkpoint()
+    # two branches read the segments; writing them once keeps the parse from running twice
+    segs = cut(segs, "segments")
     repeated = (segs.select("host", "h", "capture_id").distinct().groupBy("host", "h")
                 .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= repeat_pages).select("host", "h"))
     tagged = segs.join(repeated.withColumn("rep", F.lit(True)), ["host", "h"], "left")

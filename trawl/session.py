@@ -28,14 +28,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per context).
+    """Make this package importable in local-mode Python workers (once per context).
 
-    Deployments normally pass the package with ``--py-files``; when workers
-    cannot import it, a zip of the package is added with ``addPyFile``.
+    Cluster deployments pass the package with ``--py-files``. A local session
+    started from a source checkout gets a zip of the package through
+    ``addPyFile`` instead.
     """
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     _SHIPPED.add(key)
     root = os.path.dirname(os.path.abspath(__file__))
@@ -111,6 +112,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def cut(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` once under the checkpoint folder and reading it back.
+
+    Unlike ``DataFrame.checkpoint`` on an uncached plan, the input is computed
+    only once; the written table also survives executor loss.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/trawl/{name}/{uuid.uuid4().hex}"
