@@ -157,3 +157,23 @@ def test_approx_distinct_urls_error_bound(spark):
     assert all(r["approx_urls"] == r["n"] for r in small)
     ok = [r for r in j if abs(r["approx_urls"] - r["n"]) <= 0.05 * r["n"]]
     assert len(ok) >= 0.95 * len(j)
+
+
+def test_stream_dedupe_and_metrics_equal_batch(spark, tmp_path):
+    base = data_dir("sf0.01")
+    src = tmp_path / "src"
+    src.mkdir()
+    folders = split_events(spark, base, str(tmp_path / "stage"), parts=3)
+    for i, folder in enumerate(folders):
+        os.rename(folder, src / f"p{i}")
+
+    def stream():
+        return (spark.readStream.schema(STATUS_EVENTS).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", "true").parquet(str(src)))
+    kept = status_stream.dedupe_discoveries_stream(spark, stream(), str(tmp_path / "dedupe")).read()
+    metrics = status_stream.crawl_metrics_stream(spark, stream(), str(tmp_path / "metrics")).read()
+    raw = read_table(spark, base, "status_events")
+    disc, _ = st.normalize_status_events(raw.filter(F.col("status") == "DISCOVERED"))
+    assert rows_of_spark(kept.select("seq", "url", "ts")) == rows_of_spark(st.dedupe_discoveries(disc))
+    good, _ = st.normalize_status_events(raw)
+    assert rows_of_spark(metrics) == rows_of_spark(st.crawl_metrics(good))

@@ -381,21 +381,27 @@ def guessed_addresses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def company_contact_directory(spark: SparkSession, base: str) -> DataFrame:
+    """Per company, all distinct emails (lower-cased) and normalised phones of its pages.
+
+    Values are made distinct per company before they are gathered, so a
+    company owning a large share of the pages only gathers its own distinct
+    addresses and numbers (the output row itself), never one entry per page.
+    """
     pages = materialize(spark, parsed_pages(spark, base, keep=("url", "metadata"), keep_html=True))
     company_id = F.when(~is_blank(C.first_meta("company_id")), C.first_meta("company_id"))
     who = pages.select("capture_id", "url", F.coalesce(company_id, host_col()).alias("company"),
-                       ct.emails_col(F.col("html")).alias("emails"))
+                       ct.emails_col(F.col("html")).alias("emails")).filter(F.col("company").isNotNull())
+    mails = (who.select("company", F.explode("emails").alias("v")).select("company", F.lower("v").alias("v"))
+             .distinct().groupBy("company").agg(F.array_sort(F.collect_list("v")).alias("emails")))
     phones = phones_of(spark, base, pages).filter((F.col("kind") == "phone") & F.col("normalized"))
-    ph = phones.groupBy("capture_id").agg(F.collect_set("number").alias("phones"))
-    j = who.join(ph, "capture_id", "left").filter(F.col("company").isNotNull())
-    agg = j.groupBy("company").agg(
-        F.count_distinct("url").alias("pages"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(
-            F.transform(F.coalesce("emails", F.array().cast("array<string>")), F.lower))))).alias("emails"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(
-            F.coalesce("phones", F.array().cast("array<string>")))))).alias("phones"),
-    )
-    return agg.filter((F.size("emails") > 0) | (F.size("phones") > 0))
+    nums = (phones.join(who.select("capture_id", "company"), "capture_id").select("company", F.col("number").alias("v"))
+            .distinct().groupBy("company").agg(F.array_sort(F.collect_list("v")).alias("phones")))
+    counts = who.groupBy("company").agg(F.count_distinct("url").alias("pages"))
+    empty = F.array().cast("array<string>")
+    return (counts.join(mails, "company", "left").join(nums, "company", "left")
+            .select("company", "pages", F.coalesce("emails", empty).alias("emails"),
+                    F.coalesce("phones", empty).alias("phones"))
+            .filter((F.size("emails") > 0) | (F.size("phones") > 0)))
 
 
 # --------------------------------------------------------------------------

@@ -23,6 +23,7 @@ from trawl.sources.tables import FRONTIER, read_table
 from trawl.streaming.common import EventStore, run_until_caught_up, stream_table
 
 EVENT_COLUMNS = ["seq", "url", "status", "host", "ts", "stage"]
+URL_BUCKETS = 256  # partitions of the discovery store; a batch reads only the buckets of its urls
 
 
 def _latest_before(store: SnapshotStore, version: int) -> int | None:
@@ -107,11 +108,12 @@ FROM ({NORMALIZED_EVENTS_SQL})
 def dedupe_discoveries_stream(spark: SparkSession, events: DataFrame, run: str, gap_s: int = 3600) -> SnapshotStore:
     """Kept discoveries, exact for any lateness.
 
-    Each batch appends its raw-DISCOVERED events to an event store; the rule is
-    then re-run for the urls the batch touched, from the store, and their rows
-    in the result snapshot are replaced.
+    Each batch appends its raw-DISCOVERED events to an event store partitioned
+    by url hash bucket; the rule is then re-run for the urls the batch touched,
+    reading only their buckets, and their rows in the result snapshot are
+    replaced.
     """
-    store = EventStore(spark, f"{run}/discoveries")
+    store = EventStore(spark, f"{run}/discoveries", partition="bucket")
     out = SnapshotStore(spark, f"{run}/kept")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -119,11 +121,12 @@ def dedupe_discoveries_stream(spark: SparkSession, events: DataFrame, run: str,
             return
         raw = batch.filter(F.col("status") == "DISCOVERED")
         good, _ = st.normalize_status_events(raw)
-        store.append_new(good.withColumn("day", st.utc_day(F.col("ts"))))
+        good = good.withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(URL_BUCKETS)).cast("int"))
+        buckets = store.append_new(good)
         touched = good.select("url").distinct()
-        if not store.exists():
+        if not buckets:
             return
-        history = store.read().join(touched, "url", "left_semi")
+        history = store.read_parts(buckets).join(touched, "url", "left_semi")
         redone = st.dedupe_discoveries(history, gap_s)
         prev_v = _latest_before(out, batch_id)
         kept = redone if prev_v is None else out.read(version=prev_v).join(touched, "url", "left_anti").unionByName(redone)
@@ -157,12 +160,11 @@ def crawl_metrics_stream(spark: SparkSession, events: DataFrame, run: str, width
         if batch_id in out.versions():
             return
         good, _ = st.normalize_status_events(batch)
-        store.append_new(good.withColumn("day", st.utc_day(F.col("ts"))))
+        days = store.append_new(good.withColumn("day", st.utc_day(F.col("ts"))))
         touched = good.select(F.window("ts", width).start.alias("window_start")).distinct()
-        days = [r["day"] for r in good.select(st.utc_day(F.col("ts")).alias("day")).distinct().collect()]
         if not days:
             return
-        hist = store.read().filter(F.col("day").isin(days))
+        hist = store.read_parts(days)
         redone = st.crawl_metrics(hist, width).join(touched, "window_start", "left_semi")
         prev_v = _latest_before(out, batch_id)
         res = redone if prev_v is None else out.read(version=prev_v).join(
