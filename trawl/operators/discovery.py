@@ -261,6 +261,9 @@ def expand_frontier(frontier: DataFrame, links: DataFrame, accepted, max_depth:
              .select(strip_ws("url").alias("url")).distinct().withColumn("depth", F.lit(0)))
     edges = (links.select(strip_ws("src_url").alias("src"), F.col("dst_url").alias("dst"))
              .filter(F.col("dst").isNotNull()).distinct())
+    # written before filtering: a filter pushed below the projection would repeat the
+    # link resolution inside every rule condition
+    edges = cut(edges, "expand_edges")
     edges = cut(edges.filter(accepted(F.col("dst"))), "expand_edges")
     reached = cut(start, "expand_level")
     level = reached

@@ -144,7 +144,7 @@ def extract_documents_of(spark: SparkSession, base: str, pages: DataFrame) -> Da
             "map<string,array<string>>"))), lambda e: F.struct(e["key"], F.get(e["value"], 0)))).alias("metadata"),
         country.alias("region"),
     )
-    main = pj.main_content_of(pages)
+    main = cut(pj.main_content_of(pages), "main_text")
     content = main.select("capture_id", F.col("text").alias("content"))
     desc = pj.descriptions_of(spark, pages, main)
     kws = pj.keywords_of(pages)
@@ -307,7 +307,8 @@ def crawl_round_of(spark: SparkSession, base: str, frontier: DataFrame, captures
     links = dv.outlinks(pages).select(F.col("dst_url").alias("url"))
     locs, _ = dv.sitemap_urls(read_table(spark, base, "sitemaps"))
     found = links.unionByName(locs.filter(F.col("kind") == "url").select(F.col("loc").alias("url")))
-    found = found.filter(F.col("url").isNotNull() & accepted(F.col("url"))).distinct()
+    found = cut(found.filter(F.col("url").isNotNull()).distinct(), "round_found")
+    found = found.filter(accepted(F.col("url")))
     now_col = fr.ts_lit(now)
     discovered = found.select("url", F.lit("DISCOVERED").alias("status"), now_col.alias("ts"),
                               F.xxhash64("url", F.lit("discovered")).alias("seq"), F.lit("parse").alias("stage"))

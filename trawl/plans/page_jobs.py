@@ -142,7 +142,7 @@ def summarize(texts: DataFrame, sentences: int = 3, limit: int = 160) -> DataFra
     A sentence scores the mean corpus TF-IDF weight of its terms on the page.
     Input: capture_id, text. Output: capture_id, summary.
     """
-    docs = texts.filter(F.col("text").isNotNull())
+    docs = cut(texts.filter(F.col("text").isNotNull()).select("capture_id", "text"), "summary_docs")
     n_docs = max(docs.count(), 1)
     sent = docs.select("capture_id", F.posexplode(F.split(F.regexp_replace("text", r"\n", " "), SENTENCE_SPLIT))
                        .alias("pos", "sentence")).filter(~is_blank("sentence"))
