@@ -49,3 +49,14 @@ def test_address_line_breaks_and_itemprops():
 
 def test_null_page():
     assert parse_page(None) is None
+
+
+def test_deeply_nested_unclosed_markup_stays_linear():
+    import time
+
+    html = "<body>" + "<div><b>x " * 20000 + "</body>"
+    t = time.perf_counter()
+    p = parse_page(html)
+    assert time.perf_counter() - t < 5
+    assert len(texts(p, "body")) == 20000
+    assert all(len(b.split()) < 400 for b in p["blocks"])

@@ -30,11 +30,16 @@ BLOCK = frozenset(
 )
 P_CLOSERS = BLOCK - frozenset("body html head title option select textarea td th tr tbody thead tfoot caption dd dt li".split()) | {"li", "dd", "dt"}
 SCOPE_STOP = frozenset("table td th caption button html marquee object template".split())
-INVISIBLE = frozenset(["style", "script", "noscript", "template"])
+INVISIBLE = frozenset(["style", "script", "noscript"])
 EXCLUDED_REGION = frozenset(["header", "footer", "nav", "form"])
 BOILER = frozenset(["header", "footer", "nav", "form", "aside"])
 CONTENT_CLASS_WORDS = ("content", "post", "article")
 FULLTEXT_BLOCKS = frozenset(["p", "div", "li"])
+# Full texts of p/div/li are kept only below this many non-space characters:
+# longer blocks cannot be address-like lines (collapsing white space never
+# removes a non-space character), and skipping them bounds the output of
+# deeply nested markup.
+BLOCK_TEXT_LIMIT = 400
 
 
 class _Elem:
@@ -71,7 +76,10 @@ class PageParser(HTMLParser):
         self._seg_parts: list[str] = []
         self._seg_chars = 0
         self._seg_link = 0
-        self._open = []  # open collectors: [kind, index, parts]
+        self._texts: list[str] = []   # visible text pieces in document order
+        self._solid = [0]             # prefix counts of their non-space characters
+        self._open_tags: dict[str, int] = {}
+        self._addresses_open = 0
         self._script = None
         self._title_parts = None
 
@@ -85,6 +93,7 @@ class PageParser(HTMLParser):
             include = any(w in cls for w in CONTENT_CLASS_WORDS)
         e = _Elem(tag, include)
         self.stack.append(e)
+        self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
         c = self.counts
         if tag == "body":
             c["body"] += 1
@@ -107,6 +116,7 @@ class PageParser(HTMLParser):
     def _pop(self):
         e = self.stack.pop()
         tag = e.tag
+        self._open_tags[tag] -= 1
         c = self.counts
         if tag == "body":
             c["body"] -= 1
@@ -134,16 +144,20 @@ class PageParser(HTMLParser):
             self._title_parts = None
 
     def _close_collector(self, col):
-        kind, idx, parts = col
-        self._open.remove(col)
+        kind, idx, start = col
+        end = len(self._texts)
         if kind == "block":
-            self.blocks[idx] = " ".join(parts)
+            if self._solid[end] - self._solid[start] < BLOCK_TEXT_LIMIT:
+                self.blocks[idx] = " ".join(self._texts[start:end])
         elif kind == "address":
-            self.addresses[idx] = "".join(parts)
+            self._addresses_open -= 1
+            self.addresses[idx] = "".join(self._texts[start:end])
         elif kind == "prop":
-            self.props[idx]["text"] = " ".join(parts)
+            self.props[idx]["text"] = " ".join(self._texts[start:end])
 
     def _close_through(self, tag):
+        if not self._open_tags.get(tag):
+            return False
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
                 while len(self.stack) > i:
@@ -152,6 +166,8 @@ class PageParser(HTMLParser):
         return False
 
     def _in_scope(self, tag, stop):
+        if not self._open_tags.get(tag):
+            return False
         for e in reversed(self.stack):
             if e.tag == tag:
                 return True
@@ -218,10 +234,8 @@ class PageParser(HTMLParser):
             self.links.append({"rel": attrs.get("rel"), "href": attrs.get("href")})
         elif tag == "a" and "href" in attrs:
             self.anchors.append(attrs["href"])
-        elif tag == "br":
-            for kind, _, parts in self._open:
-                if kind == "address":
-                    parts.append("\n")
+        elif tag == "br" and self._addresses_open:
+            self._add_text("\n")
         if "itemprop" in attrs or tag == "time":
             self.props.append({
                 "tag": tag, "itemprop": attrs.get("itemprop"), "content": attrs.get("content"),
@@ -239,20 +253,15 @@ class PageParser(HTMLParser):
             self._title_parts = []
         if tag in FULLTEXT_BLOCKS:
             self.blocks.append(None)
-            col = ["block", len(self.blocks) - 1, []]
-            self._open.append(col)
-            e.collectors.append(col)
+            e.collectors.append(("block", len(self.blocks) - 1, len(self._texts)))
         elif tag == "address":
             self.addresses.append(None)
-            col = ["address", len(self.addresses) - 1, []]
-            self._open.append(col)
-            e.collectors.append(col)
+            self._addresses_open += 1
+            e.collectors.append(("address", len(self.addresses) - 1, len(self._texts)))
         if tag == "h1":
             self.h1s.append("")
         if prop_index is not None:
-            col = ["prop", prop_index, []]
-            self._open.append(col)
-            e.collectors.append(col)
+            e.collectors.append(("prop", prop_index, len(self._texts)))
 
     def handle_endtag(self, tag):
         if tag in BLOCK:
@@ -260,9 +269,8 @@ class PageParser(HTMLParser):
         if tag in ("html", "body", "head") and tag != "head":
             return
         if tag == "br":
-            for kind, _, parts in self._open:
-                if kind == "address":
-                    parts.append("\n")
+            if self._addresses_open:
+                self._add_text("\n")
             return
         self._close_through(tag)
 
@@ -288,8 +296,11 @@ class PageParser(HTMLParser):
             self._seg_chars += n
             if c["a"] > 0:
                 self._seg_link += n
-        for kind, _, parts in self._open:
-            parts.append(data)
+        self._add_text(data)
+
+    def _add_text(self, data):
+        self._texts.append(data)
+        self._solid.append(self._solid[-1] + len("".join(data.split())))
 
     def finish(self) -> dict:
         self.close()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trawl.session import spread
-from trawl.functions.text import blank_to_null, collapse_ws, strip_ws, word_count
+from trawl.functions.text import blank_to_null, collapse_ws, is_blank, strip_ws, word_count
 
 MAX_CLEAN_CHARS = 900_000
 MAX_HTML_CHARS = 1_000_000
@@ -106,7 +106,7 @@ def admit_pages(decoded: DataFrame, html: str = "html", content_type: str = "con
     n = F.length(h)
     reason = (
         F.when(h.isNull() | F.regexp_like(h, F.lit(r"(?U)^\s*$")), F.lit("empty_html"))
-        .when(ct.isNotNull() & ~ct.contains("html") & ~ct.contains("xml"), F.lit("non_html_content"))
+        .when(~is_blank(ct) & ~ct.contains("html") & ~ct.contains("xml"), F.lit("non_html_content"))
         .when(~h.contains("<"), F.lit("content_not_html_like"))
         .when(n > MAX_HTML_CHARS, F.lit("too_large"))
     )
