@@ -71,3 +71,12 @@ def test_merge_keeps_existing_values(spark, tmp_path):
     assert m["title"] == ["A"] and m["depth"] == ["1"]
     assert m["company_id"] == ["http://a.example/"]
     assert len(m["document_id"][0]) == 40
+
+
+def test_bulk_lines_pair_action_and_document(spark):
+    import json
+
+    docs = spark.createDataFrame([("http://a.example/", "id1", "T")], "url string, document_id string, title string")
+    lines = [json.loads(r["value"]) for r in dj.bulk_lines(docs).collect()]
+    assert lines == [{"index": {"_index": "content", "_id": "id1"}},
+                     {"url": "http://a.example/", "document_id": "id1", "title": "T"}]

@@ -265,6 +265,26 @@ def index_layout(docs: DataFrame) -> DataFrame:
     return newest.select("url", *[F.col(f"d.{c}").alias(c) for c in cols if c != "capture_id"])
 
 
+def bulk_lines(index_docs: DataFrame, index: str = "content") -> DataFrame:
+    """Bulk-indexing text lines: an index action line, then the document line, per document.
+
+    The document id is the action's ``_id``, so re-sending a batch overwrites
+    rather than duplicates. Lines of one document stay adjacent because each
+    row becomes its two lines in place.
+    """
+    action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("document_id").alias("_id")).alias("index")))
+    source = F.to_json(F.struct(*[F.col(c) for c in index_docs.columns]))
+    return index_docs.select(F.explode(F.array(action, source)).alias("value"))
+
+
+def write_index(docs: DataFrame, location: str, fmt: str = "parquet", index: str = "content") -> None:
+    """Write index-layout documents as Parquet or as bulk JSON lines (``fmt='bulk'``)."""
+    if fmt == "bulk":
+        bulk_lines(docs, index).write.mode("overwrite").text(location)
+    else:
+        docs.write.mode("overwrite").parquet(location)
+
+
 def index_documents(spark: SparkSession, base: str) -> DataFrame:
     """Documents in index layout, written as one current row per url; returns the written table."""
     docs = extract_documents(spark, base)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from trawl.operators import status as st
 from trawl.plans.frontier_jobs import publish_frontier, publish_side
-from trawl.session import tune
+from trawl.session import job_dir, tune
 from trawl.sources.tables import read_table
 
 
@@ -126,12 +127,21 @@ def fetch_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, base: str) -> DataFrame:
-    """One-in-ten sample of raw events by url hash; the total count goes to a side table."""
+    """One-in-ten sample of raw events by url hash, written once.
+
+    The total row count is observed during the same scan (``DataFrame.observe``)
+    and written next to the sample, so the table is read only once.
+    """
     tune(spark)
     raw = read_table(spark, base, "status_events")
-    sample, total = st.audit_sample(raw)
-    publish_side(spark, raw.agg(total.alias("rows")), "audit_sample", "total")
-    return sample
+    observation = Observation("audit_sample")
+    counted = raw.observe(observation, F.count(F.lit(1)).alias("rows"))
+    sample, _ = st.audit_sample(counted)
+    run = job_dir(spark, "audit_sample")
+    sample.write.parquet(f"{run}/sample")
+    total = observation.get["rows"]
+    spark.createDataFrame([(int(total),)], "rows bigint").write.parquet(f"{run}/total")
+    return spark.read.parquet(f"{run}/sample")
 
 
 AUDIT_SAMPLE_SQL = """

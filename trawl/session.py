@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Runtime SQL settings the page jobs rely on. Small Arrow batches bound the
 # memory of the parse step, whose rows can be up to a megabyte of HTML each.
 RUNTIME_CONF = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
