@@ -58,6 +58,7 @@ def test_robots_longest_match_and_agent_choice(spark):
 
 
 def test_sitemaps_parse_and_quarantine(spark):
+    # made-up sitemap files; the third one is cut short on purpose
     sm = spark.createDataFrame([
         ("http://a.example/s1.xml", "a.example",
          '<?xml version="1.0"?><urlset xmlns="http://www.sitemaps.org/schemas/sitemap/0.9"><url><loc> http://a.example/x?a=1&amp;b=2\n'

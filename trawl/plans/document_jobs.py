@@ -119,11 +119,12 @@ def extract_documents_of(spark: SparkSession, base: str, pages: DataFrame) -> Da
     page (ideally checkpointed, since several branches read it).
     """
     meta = C.page_metadata_cols()
-    langs, n_langs = lg.declared_languages_cols(J.page_items())
+    items = pj.items_of(pages)
+    langs, n_langs = lg.declared_languages_cols(items)
     cid = C.first_meta("company_id")
     company = F.when(~is_blank(cid), cid)
     norm = normalize_url(F.col("url"))
-    country, _ = ct.country_hint_cols(J.page_items(), pj.host_col())
+    country, _ = ct.country_hint_cols(items, pj.host_col())
     parser_title = F.get(F.filter(F.transform(F.coalesce(F.col("metadata")["parse.title"],
                                                          F.array().cast("array<string>")), strip_ws),
                                   lambda t: t != ""), 0)
@@ -193,8 +194,8 @@ def extract_documents_of(spark: SparkSession, base: str, pages: DataFrame) -> Da
 
 
 def extract_documents(spark: SparkSession, base: str) -> DataFrame:
-    pages = pj.materialize(spark, pj.parsed_pages(
-        spark, base, keep=("url", "metadata", "fetched_at"), keep_html=True))
+    parsed = pj.parsed_pages(spark, base, keep=("url", "metadata", "fetched_at"), keep_html=True)
+    pages = pj.materialize(spark, parsed.withColumn("ld_items", J.page_items()))
     return extract_documents_of(spark, base, pages)
 
 
@@ -278,11 +279,15 @@ def bulk_lines(index_docs: DataFrame, index: str = "content") -> DataFrame:
 
 
 def write_index(docs: DataFrame, location: str, fmt: str = "parquet", index: str = "content") -> None:
-    """Write index-layout documents as Parquet or as bulk JSON lines (``fmt='bulk'``)."""
+    """Write index-layout documents as Parquet or as bulk JSON lines (``fmt='bulk'``).
+
+    The location must not exist yet; publish versions with a snapshot store instead
+    of rewriting one path.
+    """
     if fmt == "bulk":
-        bulk_lines(docs, index).write.mode("overwrite").text(location)
+        bulk_lines(docs, index).write.mode("errorifexists").text(location)
     else:
-        docs.write.mode("overwrite").parquet(location)
+        docs.write.mode("errorifexists").parquet(location)
 
 
 def index_documents(spark: SparkSession, base: str) -> DataFrame:

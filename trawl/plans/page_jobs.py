@@ -37,6 +37,11 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return cut(df, "pages")
 
 
+def items_of(pages: DataFrame) -> Column:
+    """JSON-LD item texts of each page: the precomputed ``ld_items`` column when present."""
+    return F.col("ld_items") if "ld_items" in pages.columns else J.page_items()
+
+
 def host_col(url: str = "url") -> Column:
     """Host of the normalised url (lower-case, no port)."""
     n = normalize_url(F.col(url))
@@ -86,7 +91,7 @@ def jsonld_items(spark: SparkSession, base: str) -> DataFrame:
 
 
 def jsonld_item_rows(pages: DataFrame) -> DataFrame:
-    return pages.select("capture_id", F.posexplode(J.page_items()).alias("position", "item_json")).select(
+    return pages.select("capture_id", F.posexplode(items_of(pages)).alias("position", "item_json")).select(
         "capture_id", F.col("position").cast("int").alias("position"),
         J.item_type(F.col("item_json")).alias("item_type"), "item_json")
 
@@ -188,7 +193,7 @@ def _declared_description(pages: DataFrame) -> DataFrame:
         s = F.coalesce(F.when(J._kind(d) == "STRING", F.try_variant_get(d, "$", "string")),
                        F.when(J._kind(d2) == "STRING", F.try_variant_get(d2, "$", "string")))
         return F.when(~is_blank(s), collapse_ws(unescape_entities(s)))
-    ld = F.get(F.filter(F.transform(J.page_items(), ld_desc), lambda x: x.isNotNull()), 0)
+    ld = F.get(F.filter(F.transform(items_of(pages), ld_desc), lambda x: x.isNotNull()), 0)
     tiers.append((ld, "jsonld"))
     desc = F.coalesce(*[c for c, _ in tiers])
     src = F.coalesce(*[F.when(c.isNotNull(), F.lit(s)) for c, s in tiers])
@@ -245,7 +250,7 @@ def clean_generated_keywords(spark: SparkSession, base: str) -> DataFrame:
 
 def keywords_of(pages: DataFrame) -> DataFrame:
     meta = pages.select("capture_id", kw.meta_keywords_col().alias("keywords"))
-    ld = pages.select("capture_id", kw.jsonld_keywords_col(J.page_items()).alias("keywords"))
+    ld = pages.select("capture_id", kw.jsonld_keywords_col(items_of(pages)).alias("keywords"))
     corpus = kw.corpus_keywords(corpus_docs(pages))
     return kw.page_keywords(meta, ld, corpus)
 
@@ -283,7 +288,7 @@ def detection_text(pages: DataFrame) -> Column:
 
 
 def detected_languages_of(spark: SparkSession, base: str, pages: DataFrame) -> DataFrame:
-    langs, _ = lg.declared_languages_cols(J.page_items())
+    langs, _ = lg.declared_languages_cols(items_of(pages))
     undeclared = pages.filter(langs.isNull()).select(F.col("capture_id").alias("doc_id"),
                                                      detection_text(pages).alias("text"))
     profiles = materialize(spark, language_profiles(spark, base))
@@ -320,8 +325,9 @@ def social_profiles(spark: SparkSession, base: str) -> DataFrame:
         "capture_id", ct.social_col(F.col("html")).alias("social"))
 
 
-def _country() -> tuple[Column, Column]:
-    return ct.country_hint_cols(J.page_items(), host_col())
+def _country(pages: DataFrame | None = None) -> tuple[Column, Column]:
+    items = J.page_items() if pages is None else items_of(pages)
+    return ct.country_hint_cols(items, host_col())
 
 
 def country_hints(spark: SparkSession, base: str) -> DataFrame:
@@ -350,10 +356,10 @@ def _dial_plan(spark: SparkSession, base: str) -> list:
 def phones_of(spark: SparkSession, base: str, pages: DataFrame) -> DataFrame:
     """Normalised phone and fax numbers: capture_id, kind, number, normalized."""
     plan = _dial_plan(spark, base)
-    country, _ = _country()
+    country, _ = _country(pages)
     x = pages.select(
         "capture_id", country.alias("region"),
-        ct.phone_candidates_col(F.col("html"), C.body_text_col(), J.page_items()).alias("phone"),
+        ct.phone_candidates_col(F.col("html"), C.body_text_col(), items_of(pages)).alias("phone"),
         ct.fax_candidates_col(F.col("html")).alias("fax"))
     ex = x.select("capture_id", "region", F.explode(F.array(
         F.struct(F.lit("phone").alias("kind"), F.col("phone").alias("c")),

@@ -1,15 +1,18 @@
 """Versioned table snapshots: the upsert model for tables without a table format.
 
-A snapshot store is a folder of ``v=<n>`` sub-folders, each a complete Parquet
-copy of the table. A new version is written next to the old ones and becomes
-current only when its write has committed (Spark's ``_SUCCESS`` marker), so a
-reader never sees a half-written table and a job never overwrites the path it
-reads. Writing a version that already committed is skipped, which makes
-replaying a micro-batch a no-op.
+A snapshot store is a folder of ``v=<n>-<attempt>`` sub-folders, each a complete
+Parquet copy of the table. Every write goes to a new attempt folder next to
+the old ones, and a version counts only once its write has committed (Spark's
+``_SUCCESS`` marker). A reader never sees a half-written table, a job never
+overwrites the path it reads, and nothing is ever deleted: an attempt cut
+short by a crash is simply never read. Writing a version that already
+committed is skipped, which makes replaying a micro-batch a no-op.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,33 +43,38 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def versions(self) -> list[int]:
+    def _attempts(self) -> dict[int, str]:
+        """Committed attempt folder of each version."""
         if not exists(self.spark, self.root):
-            return []
+            return {}
         fs, p = _fs(self.spark, self.root)
-        out = []
+        out: dict[int, str] = {}
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if name.startswith("v=") and committed(self.spark, f"{self.root}/{name}"):
-                out.append(int(name[2:]))
-        return sorted(out)
+                version = int(name[2:].split("-")[0])
+                out.setdefault(version, f"{self.root}/{name}")
+        return out
+
+    def versions(self) -> list[int]:
+        return sorted(self._attempts())
 
     def current(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
+    def path(self, version: int) -> str:
+        return self._attempts()[version]
+
     def publish(self, df: DataFrame, version: int | None = None, partition_by=None) -> str:
         """Write ``df`` as ``version`` (default: next); skip when it already committed."""
+        attempts = self._attempts()
         if version is None:
-            cur = self.current()
-            version = 0 if cur is None else cur + 1
-        target = self.path(version)
-        if committed(self.spark, target):
-            return target
-        w = df.write.mode("overwrite")
+            version = max(attempts) + 1 if attempts else 0
+        if version in attempts:
+            return attempts[version]
+        target = f"{self.root}/v={version:012d}-{uuid.uuid4().hex}"
+        w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(target)

@@ -81,7 +81,7 @@ def ingest_status(spark: SparkSession, events: DataFrame, run: str) -> EventStor
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = st.normalize_status_events(batch)
-        bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{quarantine}/b={batch_id}")
+        SnapshotStore(spark, f"{quarantine}/b={batch_id}").publish(bad.withColumn("batch_id", F.lit(batch_id)), 0)
         store.append_new(good.withColumn("day", st.utc_day(F.col("ts"))))
 
     run_until_caught_up(events, handle, f"{run}/checkpoint", None)
