@@ -177,3 +177,34 @@ def test_stream_dedupe_and_metrics_equal_batch(spark, tmp_path):
     assert rows_of_spark(kept.select("seq", "url", "ts")) == rows_of_spark(st.dedupe_discoveries(disc))
     good, _ = st.normalize_status_events(raw)
     assert rows_of_spark(metrics) == rows_of_spark(st.crawl_metrics(good))
+
+
+def test_latency_quantiles_within_rank_error(spark):
+    import bisect
+
+    base = data_dir("sf0.01")
+    good, _ = st.normalize_status_events(read_table(spark, base, "status_events"))
+    got = {r["host"]: r for r in st.fetch_latency_quantiles(good).collect()}
+    rows = good.select("url", "host", "status", "ts").collect()
+    first_seen, fetches, host_of = {}, {}, {}
+    for r in rows:
+        host_of[r["url"]] = r["host"]
+        if r["status"] == "NEW":
+            first_seen[r["url"]] = min(first_seen.get(r["url"], r["ts"]), r["ts"])
+        elif r["status"] == "FETCHED":
+            fetches.setdefault(r["url"], []).append(r["ts"])
+    per_host = {}
+    for u, t0 in first_seen.items():
+        after = [t for t in fetches.get(u, []) if t >= t0]
+        if after:
+            per_host.setdefault(host_of[u], []).append((min(after) - t0).total_seconds())
+    assert set(per_host) == set(got)
+    for h, lat in per_host.items():
+        lat.sort()
+        n = len(lat)
+        assert got[h]["urls"] == n
+        for q, col in ((0.5, "p50_s"), (0.9, "p90_s")):
+            lo = bisect.bisect_left(lat, got[h][col] - 1e-6)
+            hi = bisect.bisect_right(lat, got[h][col] + 1e-6)
+            target = q * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
