@@ -112,12 +112,15 @@ def _address_rows(pages: DataFrame) -> DataFrame:
             x["country"].alias("addressCountry"), x["raw"].alias("raw"))).alias("addresses"))
 
 
-def extract_documents_of(spark: SparkSession, base: str, pages: DataFrame) -> DataFrame:
+def extract_documents_of(spark: SparkSession, base: str, pages: DataFrame, stats: dict | None = None) -> DataFrame:
     """Build the search document of each page with enough main text.
 
     ``pages``: parsed pages with capture_id, url, metadata, fetched_at, html,
-    page (ideally checkpointed, since several branches read it).
+    page (written once, since several branches read it). ``stats``: corpus
+    statistics fitted elsewhere (see ``page_jobs.corpus_statistics``); by
+    default the pages are their own corpus.
     """
+    stats = stats or {}
     meta = C.page_metadata_cols()
     items = pj.items_of(pages)
     langs, n_langs = lg.declared_languages_cols(items)
@@ -147,8 +150,8 @@ def extract_documents_of(spark: SparkSession, base: str, pages: DataFrame) -> Da
     )
     main = cut(pj.main_content_of(pages), "main_text")
     content = main.select("capture_id", F.col("text").alias("content"))
-    desc = pj.descriptions_of(spark, pages, main)
-    kws = pj.keywords_of(pages)
+    desc = pj.descriptions_of(spark, pages, main, stats.get("summaries"))
+    kws = pj.keywords_of(pages, stats.get("keywords"))
     detected = pj.detected_languages_of(spark, base, pages).select(
         "capture_id", F.col("languages").alias("detected_languages"))
     phones = pj.phones_of(spark, base, pages)

@@ -141,14 +141,22 @@ def main_content(spark: SparkSession, base: str) -> DataFrame:
 SENTENCE_SPLIT = r"(?<=[.!?])\s+"
 
 
-def summarize(texts: DataFrame, sentences: int = 3, limit: int = 160) -> DataFrame:
+def summary_statistics(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Fitted corpus statistics for summaries: (term, df) over whole texts and their count."""
+    docs = cut(texts.filter(F.col("text").isNotNull()).select("capture_id", "text"), "summary_docs")
+    df = kw.keyword_terms(docs, 1 << 30).distinct().groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return cut(df, "summary_df"), docs.count()
+
+
+def summarize(texts: DataFrame, sentences: int = 3, limit: int = 160,
+              stats: tuple[DataFrame, int] | None = None) -> DataFrame:
     """Generated description: the ``sentences`` highest-scoring sentences in page order, clamped.
 
-    A sentence scores the mean corpus TF-IDF weight of its terms on the page.
+    A sentence scores the mean corpus TF-IDF weight of its terms on the page;
+    ``stats`` gives fitted (df table, N) instead of the texts' own.
     Input: capture_id, text. Output: capture_id, summary.
     """
     docs = cut(texts.filter(F.col("text").isNotNull()).select("capture_id", "text"), "summary_docs")
-    n_docs = max(docs.count(), 1)
     sent = docs.select("capture_id", F.posexplode(F.split(F.regexp_replace("text", r"\n", " "), SENTENCE_SPLIT))
                        .alias("pos", "sentence")).filter(~is_blank("sentence"))
     terms = sent.select("capture_id", "pos", F.explode(F.regexp_extract_all(
@@ -156,9 +164,13 @@ def summarize(texts: DataFrame, sentences: int = 3, limit: int = 160) -> DataFra
     stop = F.array(*[F.lit(s) for s in STOPWORDS])
     terms = terms.filter((F.length("term") >= 3) & ~F.array_contains(stop, F.col("term")))
     tf = terms.groupBy("capture_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    if stats is None:
+        df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+        n_docs = max(docs.count(), 1)
+    else:
+        df, n_docs = stats
     weights = tf.join(df, "term").select("capture_id", "term",
-                                         (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("w"))
+                                         (F.col("tf") * F.log(F.lit(float(max(n_docs, 1))) / F.col("df"))).alias("w"))
     scores = terms.join(weights, ["capture_id", "term"]).groupBy("capture_id", "pos").agg(F.avg("w").alias("score"))
     ranked = sent.join(scores, ["capture_id", "pos"], "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     w = Window.partitionBy("capture_id").orderBy(F.col("score").desc(), F.col("pos").asc())
@@ -200,16 +212,18 @@ def _declared_description(pages: DataFrame) -> DataFrame:
     return pages.select("capture_id", desc.alias("declared"), src.alias("declared_source"))
 
 
-def descriptions_of(spark: SparkSession, pages: DataFrame, main: DataFrame | None = None) -> DataFrame:
+def descriptions_of(spark: SparkSession, pages: DataFrame, main: DataFrame | None = None,
+                    stats: tuple[DataFrame, int] | None = None) -> DataFrame:
     """Description with its source; the summary is computed only for pages that need it.
 
-    ``main`` is the main text of the pages when the caller already has it.
+    ``main`` is the main text of the pages when the caller already has it;
+    ``stats`` are fitted summary statistics.
     """
     declared = _declared_description(pages)
     need = declared.filter(F.col("declared").isNull()).select("capture_id")
     if main is None:
         main = main_content_of(pages.join(need, "capture_id", "left_semi"))
-    gen = summarize(main.join(need, "capture_id", "left_semi").select("capture_id", "text"))
+    gen = summarize(main.join(need, "capture_id", "left_semi").select("capture_id", "text"), stats=stats)
     j = declared.join(gen, "capture_id", "left")
     d = F.coalesce("declared", F.when(~is_blank("summary"), F.col("summary")))
     src = F.when(F.col("declared").isNotNull(), F.col("declared_source")).when(d.isNotNull(), F.lit("generated"))
@@ -234,6 +248,12 @@ def jsonld_keywords(spark: SparkSession, base: str) -> DataFrame:
         "capture_id", kw.jsonld_keywords_col(J.page_items()).alias("keywords"))
 
 
+def corpus_statistics(pages: DataFrame) -> dict:
+    """Statistics fitted once on a corpus of parsed pages, for jobs that score other pages later."""
+    return {"keywords": kw.term_statistics(corpus_docs(pages)),
+            "summaries": summary_statistics(main_content_of(pages).select("capture_id", "text"))}
+
+
 def corpus_docs(pages: DataFrame) -> DataFrame:
     return pages.select("capture_id", C.body_text_col().alias("text"))
 
@@ -248,10 +268,10 @@ def clean_generated_keywords(spark: SparkSession, base: str) -> DataFrame:
     return pages.select("capture_id", kw.clean_generated_keywords_col(F.col("raw")).alias("keywords"))
 
 
-def keywords_of(pages: DataFrame) -> DataFrame:
+def keywords_of(pages: DataFrame, stats: tuple[DataFrame, int] | None = None) -> DataFrame:
     meta = pages.select("capture_id", kw.meta_keywords_col().alias("keywords"))
     ld = pages.select("capture_id", kw.jsonld_keywords_col(items_of(pages)).alias("keywords"))
-    corpus = kw.corpus_keywords(corpus_docs(pages))
+    corpus = kw.corpus_keywords(corpus_docs(pages), stats=stats)
     return kw.page_keywords(meta, ld, corpus)
 
 
