@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from trawl.operators import content as C
 from trawl.plans import document_jobs as dj
 from trawl.plans import page_jobs as pj
@@ -80,3 +82,26 @@ def test_bulk_lines_pair_action_and_document(spark):
     lines = [json.loads(r["value"]) for r in dj.bulk_lines(docs).collect()]
     assert lines == [{"index": {"_index": "content", "_id": "id1"}},
                      {"url": "http://a.example/", "document_id": "id1", "title": "T"}]
+
+
+def test_enrich_stream_does_not_depend_on_batch_boundaries(spark, tmp_path):
+    from helpers import data_dir, rows_of_spark
+    from trawl.plans import page_jobs
+    from trawl.sources.tables import read_table
+    from trawl.streaming import page_stream
+
+    base = data_dir("sf0.001")
+    cap = read_table(spark, base, "captures")
+    src = tmp_path / "src"
+    for i in range(2):
+        cap.filter(F.col("capture_id") % 2 == i).coalesce(1).write.parquet(str(src / f"p{i}"))
+    corpus = page_jobs.materialize(spark, page_jobs.parsed_pages(spark, base))
+    stats = page_jobs.corpus_statistics(corpus)
+    stream = (spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(str(src)))
+    streamed = page_stream.enrich(spark, base, stream, str(tmp_path / "run"), stats).read()
+    pages = page_jobs.materialize(spark, page_jobs.parsed_pages(
+        spark, base, keep=("url", "metadata", "fetched_at"), keep_html=True))
+    batch = dj.index_layout(dj.extract_documents_of(spark, base, pages, stats))
+    cols = ["url", "document_id", "title", "description", "keywords", "languages"]
+    assert rows_of_spark(streamed.select(*cols)) == rows_of_spark(batch.select(*cols))
