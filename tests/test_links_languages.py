@@ -12,10 +12,13 @@ from trawl.plans import link_jobs, page_jobs
 from trawl.sources.tables import FRONTIER, ROBOTS, SITEMAPS, read_table
 
 
-def test_filter_url_shape_equals_sql(spark):
+def test_url_jobs_equal_sql(spark):
     for sf in ("sf0.01", "odd"):
         base = data_dir(sf)
-        assert_same(link_jobs.filter_url_shape(spark, base), duck(base), link_jobs.FILTER_URL_SHAPE_SQL)
+        con = duck(base)
+        assert_same(link_jobs.filter_url_shape(spark, base), con, link_jobs.FILTER_URL_SHAPE_SQL)
+        assert_same(link_jobs.url_domains(spark, base), con, link_jobs.URL_DOMAINS_SQL)
+        assert_same(page_jobs.document_ids(spark, base), con, page_jobs.DOCUMENT_IDS_SQL)
 
 
 def test_url_rules_first_match_and_full_match(spark):

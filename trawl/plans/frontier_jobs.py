@@ -217,3 +217,22 @@ SELECT url, count(*) AS captures, count(DISTINCT h) AS bodies,
        min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
 FROM c GROUP BY url HAVING count(*) >= 2
 """
+
+
+LOAD_FRONTIER_SQL = """
+SELECT url, status, nextfetchdate, metadata, bucket, host, depth, claimed_at FROM frontier
+WHERE NOT regexp_matches(url, '^\\s*$')
+"""
+
+COMPLETE_BATCH_SQL = f"""
+WITH newest AS (
+  SELECT url, arg_max(http_status, (fetched_at, capture_id)) AS code FROM captures GROUP BY url)
+SELECT f.url,
+       CASE WHEN f.status = 'FETCHING' AND n.code BETWEEN 200 AND 299 THEN 'FETCHED'
+            WHEN f.status = 'FETCHING' THEN 'ERROR' ELSE f.status END AS status,
+       CASE WHEN f.status = 'FETCHING' AND n.code BETWEEN 200 AND 299 THEN {NOW_SQL} + INTERVAL 5 MINUTE
+            ELSE f.nextfetchdate END AS nextfetchdate,
+       f.metadata, f.bucket, f.host, f.depth,
+       CASE WHEN f.status = 'FETCHING' THEN NULL ELSE f.claimed_at END AS claimed_at
+FROM frontier f LEFT JOIN newest n ON f.url = n.url
+"""

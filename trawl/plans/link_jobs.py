@@ -128,3 +128,22 @@ def url_duplicates(spark: SparkSession, base: str) -> DataFrame:
     counts = canon.groupBy("canonical").agg(F.count(F.lit(1)).alias("variants")).filter(F.col("variants") >= 2)
     return canon.join(counts, "canonical").select("canonical", "url", "variants")
 
+
+
+URL_DOMAINS_SQL = """
+WITH h AS (
+  SELECT url,
+         CASE WHEN regexp_matches(u, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]+') THEN
+           nullif(rtrim(regexp_extract(lower(regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1)),
+                                       '^(?:[^@]*@)?(\\[[^\\]]*\\]|[^:]*)', 1), '.'), '') END AS host
+  FROM (SELECT url, regexp_replace(url, '^\\s+|\\s+$', '', 'g') AS u FROM frontier)),
+m AS (
+  SELECT h.url, h.host, arg_max(lower(s.suffix), length(s.suffix)) AS suffix
+  FROM h LEFT JOIN domain_suffixes s
+    ON h.host = lower(s.suffix) OR suffix(h.host, '.' || lower(s.suffix))
+  GROUP BY h.url, h.host)
+SELECT url, host, suffix,
+       CASE WHEN suffix IS NOT NULL AND length(host) > length(suffix) THEN
+         regexp_extract(host, '([^.]+\\.' || replace(suffix, '.', '\\.') || ')$', 1) END AS domain
+FROM m
+"""

@@ -470,3 +470,30 @@ def host_document_stats(spark: SparkSession, base: str) -> DataFrame:
         F.max_by(F.struct("host", "language", "text"), F.struct("fetched_at", "capture_id")).alias("d"))
     return latest.groupBy(F.col("d.host").alias("host"), F.col("d.language").alias("language")).agg(
         F.count(F.lit(1)).alias("documents"), F.sum(word_count(F.col("d.text"))).cast("long").alias("words"))
+
+
+DOCUMENT_IDS_SQL = """
+WITH p AS (
+  SELECT capture_id, url,
+         CASE WHEN trim(metadata['company_id'][1]) <> '' THEN metadata['company_id'][1] END AS company_id,
+         regexp_replace(url, '^\\s+|\\s+$', '', 'g') AS u
+  FROM captures),
+parts AS (
+  SELECT *, lower(regexp_extract(u, '^([A-Za-z][A-Za-z0-9+.\\-]*)://', 1)) AS scheme,
+         lower(regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1)) AS auth,
+         regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)', 1) AS path,
+         regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*[^?#]*(\\?[^#]*)?', 1) AS query,
+         regexp_matches(u, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*[^?#]*(\\?[^#]*)?(#.*)?$') AS shaped
+  FROM p),
+n AS (
+  SELECT *, CASE WHEN shaped AND scheme IN ('http', 'https') AND auth <> '' THEN
+              scheme || '://' ||
+              CASE WHEN scheme = 'http' AND suffix(auth, ':80') THEN auth[1:length(auth) - 3]
+                   WHEN scheme = 'https' AND suffix(auth, ':443') THEN auth[1:length(auth) - 4]
+                   ELSE auth END ||
+              CASE WHEN path = '' THEN '/' ELSE path END || query END AS norm_url
+  FROM parts)
+SELECT capture_id, url, company_id, norm_url,
+       CASE WHEN norm_url IS NOT NULL THEN sha1(coalesce(company_id, '') || '|' || norm_url) END AS document_id
+FROM n
+"""
