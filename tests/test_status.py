@@ -21,7 +21,7 @@ SQL_JOBS = [
     (frontier_jobs, "expire_claims"), (frontier_jobs, "frontier_summary"), (frontier_jobs, "host_fetch_plan"),
     (frontier_jobs, "frontier_host_profile"), (frontier_jobs, "frontier_depth_profile"),
     (frontier_jobs, "filter_depth"), (frontier_jobs, "resolve_captures"), (frontier_jobs, "capture_changes"),
-    (frontier_jobs, "load_frontier"), (frontier_jobs, "complete_batch"),
+    (frontier_jobs, "load_frontier"), (frontier_jobs, "complete_batch"), (frontier_jobs, "seed_frontier"),
     (status_jobs, "normalize_status_events"), (status_jobs, "apply_status_events"),
     (status_jobs, "host_error_rates"), (status_jobs, "daily_crawl_activity"), (status_jobs, "audit_sample"),
 ]

@@ -236,3 +236,24 @@ SELECT f.url,
        CASE WHEN f.status = 'FETCHING' THEN NULL ELSE f.claimed_at END AS claimed_at
 FROM frontier f LEFT JOIN newest n ON f.url = n.url
 """
+
+
+SEED_FRONTIER_SQL = f"""
+WITH s AS (
+  SELECT regexp_replace(url, '^\\s+|\\s+$', '', 'g') AS u, company_id, submitted_at FROM seeds),
+valid AS (
+  SELECT u, arg_min(company_id, (submitted_at, company_id)) FILTER (WHERE company_id IS NOT NULL) AS company_id
+  FROM s WHERE regexp_matches(u, '^(?i)https?://(?:[^@/?#]*@)?[^:/?#@\\s]+') GROUP BY u),
+fresh AS (
+  SELECT * FROM valid
+  WHERE u NOT IN (SELECT regexp_replace(url, '^\\s+|\\s+$', '', 'g') FROM frontier))
+SELECT url, status, nextfetchdate, metadata, bucket, host, depth, claimed_at FROM frontier
+UNION ALL
+SELECT u, 'NEW', {NOW_SQL},
+       '{{"company_id":' || coalesce(to_json(company_id)::VARCHAR, 'null') || '}}',
+       0,
+       regexp_extract(lower(regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1)),
+                      '^(?:[^@]*@)?(\\[[^\\]]*\\]|[^:]*)', 1),
+       0, NULL
+FROM fresh
+"""
