@@ -1,7 +1,5 @@
 """Link, robots, sitemap and language jobs on small inputs built here and on the test tables."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from helpers import assert_same, data_dir, duck

@@ -69,7 +69,7 @@ def claim_batch(frontier: DataFrame, n: int = 80, now: datetime = DEFAULT_NOW) -
     return batch.select("url", "claim_rank", "nextfetchdate", "host", "depth"), new
 
 
-def newest_capture(captures: DataFrame, filter_status_range: tuple[int, int] | None = None) -> DataFrame:
+def newest_capture(captures: DataFrame) -> DataFrame:
     """Newest capture per exact url (latest fetched_at, then larger capture_id).
 
     A partial ``max_by`` aggregate: one row per url leaves each task, so a url
@@ -180,9 +180,6 @@ def filter_depth(frontier: DataFrame, max_depth: int = 2) -> DataFrame:
     return frontier.filter(F.coalesce(F.col("depth"), F.lit(0)) <= max_depth)
 
 
-SEED_RE = r"(?i)^https?://[^/?#:@\s]+"
-
-
 def seed_frontier(frontier: DataFrame, seeds: DataFrame, now: datetime = DEFAULT_NOW) -> tuple[DataFrame, DataFrame]:
     """Add valid seed URLs as NEW, due-now, depth-0 rows; existing rows are untouched.
 

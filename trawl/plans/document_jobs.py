@@ -87,9 +87,6 @@ def page_outcomes(spark: SparkSession, base: str) -> DataFrame:
 # the full document
 # --------------------------------------------------------------------------
 
-ADDRESS_STRUCT = ("streetAddress", "addressLocality", "addressRegion", "postalCode", "addressCountry", "raw")
-
-
 def _address_rows(pages: DataFrame) -> DataFrame:
     """JSON-LD, tagged and guessed addresses in that order, first per normalised raw line."""
     items = pj.jsonld_item_rows(pages)

@@ -62,9 +62,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "lang_samples": LANG_SAMPLES,
 }
 
-# Fixed lookup tables: small by construction (tens of rows), safe to broadcast.
-FIXED_TABLES = frozenset(["url_rules", "rewrite_rules", "dial_plan", "domain_suffixes"])
-
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
