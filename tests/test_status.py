@@ -209,3 +209,18 @@ def test_latency_quantiles_within_rank_error(spark):
             hi = bisect.bisect_right(lat, got[h][col] + 1e-6)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    base = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        out = []
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            good, _ = st.normalize_status_events(read_table(spark, base, "status_events"))
+            out.append((rows_of_spark(st.apply_status_events(read_table(spark, base, "frontier"), good)),
+                        rows_of_spark(st.dedupe_discoveries(good.filter(F.col("status") == "NEW")))))
+        assert out[0] == out[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
