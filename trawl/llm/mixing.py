@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from trawl.llm.ordering import totals_before
 from trawl.session import cut
 
-#: Rows of one source that are sorted together.
-ROWS_PER_RANGE = 10_000
 #: Finish times are summed over so many ranges before one of them is searched for the end of the mix.
 FINISH_RANGES = 1000
 
@@ -56,10 +54,11 @@ def mix_sources(docs: DataFrame, size: Column, max_repeats: int = 3, seed: int =
     sources = weigh(places.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("places")))
     sources = cut(_with_targets(sources, max_repeats, budget), "mixing-sources")
 
-    per_range = F.greatest(F.lit(1), (F.col("places") / ROWS_PER_RANGE).cast("int"))
+    # A source of n places has about sqrt(n) ranges of sqrt(n) places, so neither sort is long.
+    n_ranges = F.ceil(F.sqrt("places"))
     share = F.shiftrightunsigned("place", 32) / F.lit(float(1 << 32))
     queued = places.join(sources, places["source"].eqNullSafe(sources["source"])).select(
-        places["source"], "place", "size", "source_size", "weight", "target", (share * per_range).cast("int").alias("part"))
+        places["source"], "place", "size", "source_size", "weight", "target", (share * n_ranges).cast("int").alias("part"))
     before = totals_before(queued, "part", "size", ["source"]).withColumnsRenamed({"source": "of", "part": "at"})
     so_far = F.sum("size").over(Window.partitionBy("source", "part").orderBy(_unsigned("place")))
     queued = queued.withColumn("so_far", so_far).join(

@@ -83,13 +83,16 @@ def _mean(histogram: str, size: int) -> Column:
 def language_references(docs: DataFrame) -> DataFrame:
     """Mean histograms of each language with enough documents, and of the whole corpus (``lang`` null).
 
-    At most 1,001 rows. Texts too short for the rules don't count.
+    At most 1,001 rows. Texts too short for a histogram don't count.
     """
+    return _references(_histograms(docs, [F.col("lang").alias("_lang")]).withColumn("n_words", F.size("_words")))
+
+
+def _references(measured: DataFrame) -> DataFrame:
     n_common = len(COMMON_WORDS[0].split()) + 1
-    long_enough = _histograms(docs, [F.col("lang")]).where(F.size("_words") >= MIN_WORDS_FOR_REFERENCE)
-    sums = long_enough.groupBy("lang").agg(
+    long_enough = measured.where(F.col("n_words") >= MIN_WORDS_FOR_REFERENCE)
+    sums = long_enough.groupBy(F.col("_lang").alias("lang")).agg(
         F.count("*").alias("n"), _mean("_classes", 6).alias("classes"), _mean("_common", n_common).alias("common"))
-    whole = F.struct(F.sum("n").alias("n"), _weighted("classes", 6).alias("classes"), _weighted("common", n_common).alias("common"))
     whole = sums.agg(F.sum("n").alias("n"), _weighted("classes", 6).alias("classes"), _weighted("common", n_common).alias("common"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy(F.lit(0)))
     own = sums.withColumn("share", share).where(F.col("lang").isNotNull() & (F.col("share") >= LEAST_SHARE))
@@ -117,10 +120,10 @@ def _repeated_words(windows: str) -> Column:
         F.lit(0), lambda total, n: total + n)
 
 
-def judge_quality(docs: DataFrame, references: DataFrame | None = None) -> DataFrame:
+def judge_quality(docs: DataFrame, keep: list[str] | None = None, references: DataFrame | None = None) -> DataFrame:
     """Measure each document and decide whether to keep it.
 
-    ``docs`` needs ``text`` and ``lang``. Returns ``row`` (the whole input row) and
+    ``docs`` needs ``text`` and ``lang``. Returns ``row`` (the columns ``keep`` of the input, all by default) and
 
     - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``;
     - ``base_failed``: fewer than 20 words, or over 30% of them in repeated 8-word windows;
@@ -132,12 +135,7 @@ def judge_quality(docs: DataFrame, references: DataFrame | None = None) -> DataF
     A null text counts as empty and fails. Equal rows get equal verdicts. ``references``
     come from ``language_references`` over ``docs`` unless given.
     """
-    references = cut(references if references is not None else language_references(docs), "quality-references")
-    whole = references.where("lang IS NULL").first()
-    n_common = len(COMMON_WORDS[0].split()) + 1
-    corpus = {"classes": whole["classes"] if whole else [0.0] * 6, "common": whole["common"] if whole else [0.0] * n_common}
-
-    measured = _histograms(docs, [F.struct("*").alias("row"), F.col("lang").alias("_lang")])
+    measured = _histograms(docs, [F.struct(*(keep or ["*"])).alias("row"), F.col("lang").alias("_lang")])
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
     hashes = F.transform("_words", lambda w: F.xxhash64(w))
     measured = measured.select("*", F.size("_words").cast("bigint").alias("n_words"), lines.alias("_lines"), hashes.alias("_hashes"))
@@ -154,15 +152,22 @@ def judge_quality(docs: DataFrame, references: DataFrame | None = None) -> DataF
         "*", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(_repeated_words("_again"), F.lit(0)).cast("bigint").alias("n_repeat_words"))
 
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
+    measured = cut(measured.select(
+        "row", "n_words", F.col("word_chars").cast("bigint"), "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), "_lang", "_classes", "_common"), "quality-measures")
+
+    references = cut(_references(measured) if references is None else references, "quality-references")
+    whole = references.where("lang IS NULL").first()
+    corpus = {"classes": whole["classes"] if whole else [0.0] * 6,
+              "common": whole["common"] if whole else [0.0] * (len(COMMON_WORDS[0].split()) + 1)}
     near = F.broadcast(references.where("lang IS NOT NULL"))
     measured = measured.join(near, F.col("_lang") == near["lang"], "left")
     distances = {
         "character_distance": jensen_shannon(F.col("_classes"), F.coalesce("classes", F.lit(corpus["classes"]))),
         "common_distance": jensen_shannon(F.col("_common"), F.coalesce("common", F.lit(corpus["common"])))}
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
-    judged = measured.select(
-        "row", "n_words", F.col("word_chars").cast("bigint"), "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), *(d.alias(name) for name, d in distances.items()))
+    judged = measured.drop("_lang", "lang").select("*", *(d.alias(name) for name, d in distances.items())).drop(
+        "_classes", "_common", "classes", "common")
     distance = (F.col("character_distance") + F.col("common_distance")) / 2
     alike = distance <= MAX_DISTANCE + SHORT_TEXT_MARGIN / F.greatest(F.col("n_words"), F.lit(1))
     return judged.withColumn("kept", ~F.col("base_failed") & alike)

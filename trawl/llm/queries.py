@@ -11,12 +11,18 @@ from trawl.llm.licenses import scan_licenses
 from trawl.llm.mixing import mix_sources, word_count
 from trawl.llm.ordering import prepare
 from trawl.llm.quality import judge_quality
+from trawl.llm.token_files import read_token_files, write_token_files
+from trawl.llm.tokenization import encode_texts, read_vocabulary
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/documents.parquet").select(*columns)
 
 
+def _tokenizer(name: str) -> str:
+    return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in each document."""
     found = scan_licenses(_documents(spark, folder, "doc_id", "text"))
@@ -34,6 +40,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of each document and whether to keep it."""
-    judged = judge_quality(_documents(spark, folder, "doc_id", "text", "lang"))
+    judged = judge_quality(_documents(spark, folder, "doc_id", "text", "lang"), keep=["doc_id"])
     return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "character_distance", "common_distance")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes they decode to."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    tokens = encode_texts(docs, _tokenizer("byte_bpe_50k.tiktoken"), keep=["doc_id"], decoded=True)
+    return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and checksum of each document's ids in token files, as read back from them."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    written = write_token_files(docs, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, written).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
