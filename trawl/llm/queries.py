@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawl.llm.fingerprints import compare_edits
 from trawl.llm.licenses import scan_licenses
 from trawl.llm.mixing import mix_sources, word_count
 from trawl.llm.ordering import prepare
 from trawl.llm.quality import judge_quality
 from trawl.llm.token_files import read_token_files, write_token_files
 from trawl.llm.tokenization import encode_texts, read_vocabulary
+from trawl.llm.toxicity import score, train
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -57,3 +59,19 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder, "doc_id", "text")
     written = write_token_files(docs, _tokenizer("byte_bpe_50k.json"), end_id=2)
     return read_token_files(spark, written).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def edit_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike each document's fingerprint is to that of an edited copy and of the next document."""
+    compared = compare_edits(_documents(spark, folder, "doc_id", "text"))
+    return compared.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                           "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document. A quarter of the documents, by a checksum of their id, is held out from training."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label")).where(~held_out)
+    scored = score(docs, train(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
