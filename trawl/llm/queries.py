@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trawl.llm.fingerprints import compare_edits
 from trawl.llm.licenses import scan_licenses
 from trawl.llm.mixing import mix_sources, word_count
+from trawl.llm.near_duplicates import near_duplicates
 from trawl.llm.ordering import prepare
 from trawl.llm.quality import judge_quality
 from trawl.llm.token_files import read_token_files, write_token_files
@@ -75,3 +76,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label")).where(~held_out)
     scored = score(docs, train(docs.join(labels, "doc_id")))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of each document, named by its least id."""
+    return near_duplicates(_documents(spark, folder, "doc_id", "text")).select("doc_id", "class_id", "n_texts")
