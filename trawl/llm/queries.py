@@ -13,6 +13,7 @@ from trawl.llm.mixing import mix_sources, word_count
 from trawl.llm.near_duplicates import near_duplicates
 from trawl.llm.ordering import prepare
 from trawl.llm.quality import judge_quality
+from trawl.llm.repeats import remove_repeats
 from trawl.llm.token_files import read_token_files, write_token_files
 from trawl.llm.tokenization import encode_texts, read_vocabulary
 from trawl.llm.toxicity import score, train
@@ -81,3 +82,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of each document, named by its least id."""
     return near_duplicates(_documents(spark, folder, "doc_id", "text")).select("doc_id", "class_id", "n_texts")
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without byte strings that occur twice or more."""
+    removed = remove_repeats(_documents(spark, folder, "doc_id", "text"), keep=["doc_id"])
+    return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -29,8 +29,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and where each text starts and ends; null texts are empty."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    """The bytes of a string or binary column and where each text starts and ends; null texts are empty."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
