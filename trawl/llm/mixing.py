@@ -36,8 +36,8 @@ def mix_sources(docs: DataFrame, size: Column, max_repeats: int = 3, seed: int =
     """Add ``mixed``, how often and when the mix takes each row, to the rows of ``docs``.
 
     Returns ``row`` (the whole input row) and ``mixed``: ``size``, ``source_size``,
-    ``target`` (words the source should give), ``copies`` (0 to ``max_repeats``)
-    and ``finish`` (virtual finish time of the first copy). The budget is the
+    ``target`` (words the source should give), ``copies`` (0 to ``max_repeats``),
+    ``finish`` (virtual finish time of the first copy) and ``lap`` (time between copies). The budget is the
     size of all rows unless given. ``weigh`` adds ``weight`` to a table of
     sources; a source never gives more than ``max_repeats`` times its size, and
     the others share the rest by weight.
@@ -71,9 +71,9 @@ def mix_sources(docs: DataFrame, size: Column, max_repeats: int = 3, seed: int =
     last = _last_finish(queued, max_repeats, budget)
     copies = sum(((F.col("finish") + i * F.col("lap")) <= last).cast("int") for i in range(max_repeats))
     taken = queued.select(F.col("source").alias("of"), F.col("place").alias("at"), "source_size", "target",
-                          copies.alias("copies"), "finish")
+                          copies.alias("copies"), "finish", "lap")
     return rows.join(taken, F.col("source").eqNullSafe(F.col("of")) & (F.col("place") == F.col("at"))).select(
-        "row", F.struct("size", "source_size", "target", "copies", "finish").alias("mixed"))
+        "row", F.struct("size", "source_size", "target", "copies", "finish", "lap").alias("mixed"))
 
 
 def _unsigned(place: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trawl.llm.fingerprints import compare_edits
 from trawl.llm.licenses import scan_licenses
+from trawl.llm.line_runs import remove_line_runs
 from trawl.llm.mixing import mix_sources, word_count
 from trawl.llm.near_duplicates import near_duplicates
 from trawl.llm.ordering import prepare
@@ -88,3 +89,9 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without byte strings that occur twice or more."""
     removed = remove_repeats(_documents(spark, folder, "doc_id", "text"), keep=["doc_id"])
     return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_run_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without runs of lines that an earlier document has."""
+    left = remove_line_runs(_documents(spark, folder, "doc_id", "text"))
+    return left.select("row.doc_id", "n_lines", "n_removed", "row.text")
