@@ -6,9 +6,10 @@ shingle that arrived first. Two texts agree in a slot with a probability equal
 to their probability Jaccard similarity. A text is done once no further arrival
 can be the first of any slot, which for long texts is soon.
 
-Texts that agree in a whole band of slots are candidates. A candidate is
-compared with one text of each group in its bucket, never with all of the
-bucket, and linked if the exact similarity reaches the threshold.
+Texts that agree in a whole band of slots share a bucket. Each is compared with
+the text of the bucket that meets most others, then with the centres of the
+groups that are still apart, never with all of the bucket. Two texts are linked
+if their exact similarity reaches the threshold.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trawl.llm.textbytes import RollingHash, blocks, buffers, mix, words
@@ -28,6 +29,9 @@ THRESHOLD = 0.8
 #: At similarity 0.8, two texts agree in at least one of 20 bands of 5 slots with probability 0.9996.
 BANDS, ROWS = 20, 5
 
+#: Groups of one bucket whose centres are compared with every text of the bucket.
+CENTRES = 8
+
 _HASH = RollingHash(seed=1, fold_case=True)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -90,6 +94,10 @@ def _key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
+def _ordered(x: str, y: str) -> list[Column]:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+
+
 def _bands(docs: DataFrame) -> DataFrame:
     """``key`` and one hash for each band of every distinct text with words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,19 +169,22 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     keyed = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), _key(F.col("text")).alias("key"))
     bands = _bands(keyed)
-    leaders = bands.groupBy("band").agg(F.min("key").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    links = _verified(keyed, bands.join(leaders, "band").where("key != b").select(F.col("key").alias("a"), "b"), threshold)
+    buckets = cut(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "near-buckets")
+    shared = bands.join(buckets, "band")
+    # The text that meets most others is the likeliest centre of a group, such as the original of many edited copies.
+    meets = shared.groupBy("key").agg(F.struct(F.sum("n").alias("n"), F.col("key").alias("b")).alias("by"))
+    shared = cut(shared.select("band", "key").join(meets, "key"), "near-shared")
+    leaders = shared.groupBy("band").agg(F.max("by").alias("leader")).select("band", F.col("leader.b").alias("b"))
+    links = _verified(keyed, shared.join(leaders, "band").where("key != b").select(*_ordered("key", "b")), threshold)
     labels = components(links)
 
-    # Buckets that still hold several groups: compare each text with one text of every other group there.
-    shared = bands.join(leaders, "band").join(labels, "key", "left").select("band", "key", F.coalesce("label", "key").alias("label"))
-    shared = cut(shared, "near-buckets")
-    mixed = shared.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("band")
-    mixed = shared.join(mixed, "band")
-    others = mixed.groupBy("band", F.col("label").alias("other")).agg(F.min("key").alias("b"))
-    again = mixed.join(others, "band").where("label != other").select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b"))
-    again = again.distinct().join(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = _verified(keyed, again, threshold)
+    # Buckets that still hold several groups: compare each text with the centres of the other groups there.
+    grouped = shared.join(labels, "key", "left").select("band", "key", "by", F.coalesce("label", "key").alias("label"))
+    centres = cut(grouped, "near-grouped").groupBy("band", F.col("label").alias("other")).agg(F.max("by").alias("by"))
+    rank = Window.partitionBy("band").orderBy(F.col("by").desc())
+    centres = centres.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= CENTRES).select("band", "other", F.col("by.b").alias("b"))
+    again = grouped.join(centres, "band").where("label != other").select(*_ordered("key", "b")).distinct()
+    more = _verified(keyed, again.join(links, ["a", "b"], "left_anti"), threshold)
     if not more.isEmpty():
         labels = components(links.union(more))
 
