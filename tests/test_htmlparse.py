@@ -60,3 +60,16 @@ def test_deeply_nested_unclosed_markup_stays_linear():
     assert time.perf_counter() - t < 5
     assert len(texts(p, "body")) == 20000
     assert all(len(b.split()) < 400 for b in p["blocks"])
+
+
+def test_body_ends_an_open_head():
+    page = parse_page("<html><head><title>T</title><body><p>Main text</p></body></html>")
+    assert [s["text"] for s in page["segments"]] == ["Main text"]
+    page = parse_page("<head><title>T</title><div>Early</div>")
+    assert [s["text"] for s in page["segments"]] == ["Early"]
+
+
+def test_heading_keeps_nested_text_and_nodes_stay_whole():
+    page = parse_page("<body><h1>Big <em>News</em> day</h1><p>5<6 &amp; 7</p></body>")
+    assert page["h1s"] == ["Big News day"]
+    assert [n["text"] for n in page["nodes"]] == ["Big ", "News", " day", "5<6 & 7"]

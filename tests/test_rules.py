@@ -1,7 +1,10 @@
 """Column rules on small rows built here, including odd ones."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from trawl.operators.discovery import robots_rules
+from trawl.operators.jsonld import items_of_script
 from trawl.functions.text import clamp, generated_keywords, keyword_list, lang_code
 from trawl.functions.urls import document_id, normalize_url, resolve_url
 
@@ -58,3 +61,20 @@ def test_generated_keywords_example(spark):
 def test_language_codes(spark):
     df = spark.createDataFrame([("en_US",), ("German",), ("x",), ("12",), (None,)], "v string")
     assert [r["c"] for r in df.select(lang_code(F.col("v")).alias("c")).collect()] == ["En", "Ge", None, None, None]
+
+
+@pytest.mark.parametrize("script, items", [
+    ('{"a":1} x', []), ('["{\\"b\\":2}",{"c":3},null,4]', ['{"c":3}']), ('{"d":4}', ['{"d":4}']), ("junk", []), (None, []),
+])
+def test_jsonld_items_are_whole_objects(spark, script, items):
+    assert one(spark, items_of_script(F.col("v")), script) == items
+
+
+def test_generated_keywords_lists(spark):
+    assert one(spark, generated_keywords(F.col("v")), "- a b\n2) cd; _ef_gh\n• x y, X Y") == ["a b", "cd", "ef gh", "x y"]
+
+
+def test_two_robots_files_of_a_host_keep_all_rules(spark):
+    bodies = [("http://a/robots.txt", "a", "User-agent: *\nDisallow: /x"), ("https://a/robots.txt", "a", "User-agent: *\nDisallow: /y")]
+    rules = robots_rules(spark.createDataFrame(bodies, "url string, host string, body string"))
+    assert {r.value for r in rules.collect()} == {"/x", "/y"}

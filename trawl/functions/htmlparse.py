@@ -30,6 +30,8 @@ BLOCK = frozenset(
 )
 P_CLOSERS = BLOCK - frozenset("body html head title option select textarea td th tr tbody thead tfoot caption dd dt li".split()) | {"li", "dd", "dt"}
 SCOPE_STOP = frozenset("table td th caption button html marquee object template".split())
+#: Elements that can stand in a head; any other one ends it.
+IN_HEAD = {"html", "head", "title", "meta", "link", "script", "style", "base", "noscript", "template"}
 INVISIBLE = frozenset(["style", "script", "noscript"])
 EXCLUDED_REGION = frozenset(["header", "footer", "nav", "form"])
 BOILER = frozenset(["header", "footer", "nav", "form", "aside"])
@@ -82,6 +84,7 @@ class PageParser(HTMLParser):
         self._addresses_open = 0
         self._script = None
         self._title_parts = None
+        self._data: list[str] = []    # text since the last tag or comment: one text node
 
     # -- state helpers -------------------------------------------------
     def _push(self, tag, attrs):
@@ -152,6 +155,8 @@ class PageParser(HTMLParser):
         elif kind == "address":
             self._addresses_open -= 1
             self.addresses[idx] = "".join(self._texts[start:end])
+        elif kind == "h1":
+            self.h1s[idx] = "".join(self._texts[start:end])
         elif kind == "prop":
             self.props[idx]["text"] = " ".join(self._texts[start:end])
 
@@ -195,9 +200,11 @@ class PageParser(HTMLParser):
 
     # -- HTMLParser callbacks -------------------------------------------
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         self._start(tag, attrs, self_closing=False)
 
     def handle_startendtag(self, tag, attrs):
+        self._end_text()
         self._start(tag, attrs, self_closing=True)
 
     def _start(self, tag, attr_list, self_closing):
@@ -207,6 +214,8 @@ class PageParser(HTMLParser):
                 attrs[k] = "" if v is None else v
         if tag in BLOCK:
             self._flush_segment()
+        if tag not in IN_HEAD and self._open_tags.get("head") and not self.counts["invisible"]:
+            self._close_through("head")
         if tag in P_CLOSERS and self._in_scope("p", SCOPE_STOP | {"button"}):
             self._close_through("p")
         if tag == "li" and self._in_scope("li", SCOPE_STOP | {"ul", "ol"}):
@@ -260,10 +269,15 @@ class PageParser(HTMLParser):
             e.collectors.append(("address", len(self.addresses) - 1, len(self._texts)))
         if tag == "h1":
             self.h1s.append("")
+            e.collectors.append(("h1", len(self.h1s) - 1, len(self._texts)))
         if prop_index is not None:
             e.collectors.append(("prop", prop_index, len(self._texts)))
 
+    def handle_comment(self, data):
+        self._end_text()
+
     def handle_endtag(self, tag):
+        self._end_text()
         if tag in BLOCK:
             self._flush_segment()
         if tag in ("html", "body", "head") and tag != "head":
@@ -275,6 +289,12 @@ class PageParser(HTMLParser):
         self._close_through(tag)
 
     def handle_data(self, data):
+        self._data.append(data)
+
+    def _end_text(self):
+        """Take in the text node that ends here; the base class may deliver it in pieces."""
+        data = "".join(self._data)
+        self._data.clear()
         if not data:
             return
         if self._script is not None and self.stack and self.stack[-1].tag == "script":
@@ -285,8 +305,6 @@ class PageParser(HTMLParser):
         c = self.counts
         if c["invisible"] > 0:
             return
-        if self.stack and self.stack[-1].tag == "h1" and self.h1s:
-            self.h1s[-1] += data
         in_title = self._title_parts is not None
         self.nodes.append([data, c["body"] > 0 and not in_title,
                            c["include"] > 0 and c["exclude"] == 0])
@@ -304,6 +322,7 @@ class PageParser(HTMLParser):
 
     def finish(self) -> dict:
         self.close()
+        self._end_text()
         self._flush_segment()
         while self.stack:
             self._pop()

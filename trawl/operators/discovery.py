@@ -168,9 +168,10 @@ def robots_rules(robots: DataFrame) -> DataFrame:
               | (kind.isin("allow", "disallow", "crawl-delay") & F.col("agents").isNotNull()
                  & ~((kind == "disallow") & (F.col("value") == ""))))
     agents = F.when(kind == "sitemap", F.array(F.lit(None).cast("string"))).otherwise(F.col("agents"))
-    rows = lines.filter(wanted).select("host", F.explode(agents).alias("agent"), "position", "kind",
+    rows = lines.filter(wanted).select("robots_url", "host", F.explode(agents).alias("agent"), "position", "kind",
                                        value.alias("value"))
-    return rows.filter(F.col("value").isNotNull()).dropDuplicates(["host", "position", "agent"])
+    rows = rows.filter(F.col("value").isNotNull()).dropDuplicates(["robots_url", "host", "position", "agent"])
+    return rows.drop("robots_url")
 
 
 def _pattern_regex(value: Column) -> Column:

@@ -52,13 +52,12 @@ def claim_batch(frontier: DataFrame, n: int = 80, now: datetime = DEFAULT_NOW) -
 
     Order: nextfetchdate ascending with nulls first, then url. Returns
     ``(batch, new_frontier)``; the batch has ``claim_rank`` 1..n. The top-n is a
-    global ``TakeOrderedAndProject`` (each task keeps n rows), and the batch is
-    at most n rows, so it is broadcast back onto the frontier.
+    global ``TakeOrderedAndProject`` (each task keeps n rows).
     """
     order = [F.col("nextfetchdate").asc_nulls_first(), F.col("url").asc()]
     top = due_urls(frontier, now).select("url", "nextfetchdate", "host", "depth").orderBy(*order).limit(n)
     batch = top.withColumn("claim_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    claimed = F.broadcast(batch.select(F.col("url").alias("_claimed")))
+    claimed = batch.select(F.col("url").alias("_claimed"))
     hit = F.col("_claimed").isNotNull()
     new = (
         frontier.join(claimed, frontier["url"] == claimed["_claimed"], "left")
@@ -69,6 +68,15 @@ def claim_batch(frontier: DataFrame, n: int = 80, now: datetime = DEFAULT_NOW) -
     return batch.select("url", "claim_rank", "nextfetchdate", "host", "depth"), new
 
 
+def claim_due(frontier: DataFrame, now: datetime = DEFAULT_NOW) -> tuple[DataFrame, DataFrame]:
+    """Mark all due rows as FETCHING; returns them and the new frontier."""
+    due = F.coalesce(due_filter(now, False), F.lit(False))
+    new = frontier.withColumns({
+        "status": F.when(due, F.lit("FETCHING")).otherwise(F.col("status")),
+        "claimed_at": F.when(due, ts_lit(now)).otherwise(F.col("claimed_at"))})
+    return due_urls(frontier, now).select("url", "nextfetchdate", "host", "depth"), new.select(*FRONTIER_COLUMNS)
+
+
 def newest_capture(captures: DataFrame) -> DataFrame:
     """Newest capture per exact url (latest fetched_at, then larger capture_id).
 

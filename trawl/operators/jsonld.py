@@ -27,9 +27,11 @@ def items_of_script(text: Column) -> Column:
     v = F.try_parse_json(text)
     k = _kind(v)
     obj = F.array(F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), 0))
-    arr = F.filter(F.from_json(text, "array<string>"), lambda e: _kind(F.try_parse_json(e)) == "OBJECT")
-    empty = F.array().cast("array<string>")
-    return F.when(k == "OBJECT", obj).when(k == "ARRAY", F.coalesce(arr, empty)).otherwise(empty)
+    # A string element can hold the text of an object, so kinds come from the parsed array.
+    elements = F.arrays_zip(F.from_json(text, "array<string>").alias("text"), F.transform(vlist(v), _kind).alias("kind"))
+    arr = F.transform(F.filter(elements, lambda e: e["kind"] == "OBJECT"), lambda e: e["text"])
+    found = F.when(k == "OBJECT", obj).when(k == "ARRAY", arr)
+    return F.coalesce(F.filter(found, lambda item: item.isNotNull()), F.array().cast("array<string>"))
 
 
 def page_items(page: str = "page") -> Column:

@@ -303,14 +303,14 @@ def index_documents(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def crawl_round_of(spark: SparkSession, base: str, frontier: DataFrame, captures: DataFrame,
-                   now: datetime = fr.DEFAULT_NOW, n: int = 80) -> dict[str, DataFrame]:
+                   now: datetime = fr.DEFAULT_NOW, n: int | None = None) -> dict[str, DataFrame]:
     """Claim, resolve, extract, index, discover and merge statuses into the next frontier.
 
-    Returns the claimed batch, the indexed documents, the discovery events and
+    All due URLs are claimed, or the first ``n``. Returns the claimed batch, the indexed documents, the discovery events and
     the next frontier (each written under the run folder).
     """
     run = job_dir(spark, "crawl_round")
-    batch, claimed = fr.claim_batch(frontier, n=n, now=now)
+    batch, claimed = fr.claim_due(frontier, now) if n is None else fr.claim_batch(frontier, n=n, now=now)
     store = SnapshotStore(spark, f"{run}/frontier")
     store.publish(claimed.select(*fr.FRONTIER_COLUMNS), version=0)
     claimed = store.read()
@@ -339,7 +339,7 @@ def crawl_round_of(spark: SparkSession, base: str, frontier: DataFrame, captures
                               F.xxhash64("url", F.lit("discovered")).alias("seq"), F.lit("parse").alias("stage"))
     outcomes = resolved.select("url", F.col("outcome").alias("status"), now_col.alias("ts"),
                                F.xxhash64("url", F.lit("fetch")).alias("seq"), F.lit("fetch").alias("stage"))
-    events, _ = st.normalize_status_events(outcomes.unionByName(discovered))
+    events, _ = st.normalize_status_events(outcomes.unionByName(discovered), dedupe=False)
     # discoveries of urls already in the queue only refresh their status when they are new
     known = claimed.select("url")
     fresh = events.filter(F.col("stage") == "fetch").unionByName(

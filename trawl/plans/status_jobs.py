@@ -44,8 +44,14 @@ NORMALIZE_STATUS_EVENTS_SQL = NORMALIZED_EVENTS_SQL
 
 
 def apply_status_events(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert all events into the frontier and publish the new snapshot."""
-    new = st.apply_status_events(read_table(spark, base, "frontier"), _events(spark, base))
+    """Upsert all events into the frontier and publish the new snapshot; quarantine events without status or url.
+
+    The upsert gives the same result however often an event is delivered, so repeats are not removed first.
+    """
+    tune(spark)
+    good, bad = st.normalize_status_events(read_table(spark, base, "status_events"), dedupe=False)
+    publish_side(spark, bad.dropDuplicates(["seq"]), "apply_status_events", "quarantine")
+    new = st.apply_status_events(read_table(spark, base, "frontier"), good)
     return publish_frontier(spark, new, "apply_status_events")
 
 
