@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from trawl.llm import fingerprints, licenses, line_runs, mixing, near_duplicates, quality, repeats, token_files, tokenization, toxicity
@@ -146,7 +147,7 @@ def test_token_files_round_trip(spark, corpus, vocabulary):
     rows = sorted(((r.doc_id is not None, r.doc_id or 0, r.text is not None, r.text or ""), r.doc_id) for r in corpus.collect())
     start = 0
     for r, (key, doc_id) in zip(found, rows, strict=True):
-        ids = codec.encode([key[3]])[0] + b"\2\0\0\0"
+        ids = codec.encode(pa.array([key[3]]))[0].as_py() + b"\2\0\0\0"
         assert (r.doc_id, r.start, r.n_tokens, bytes(r.ids)) == (doc_id, start, len(ids) // 4, ids)
         start += r.n_tokens
 

@@ -156,7 +156,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
 
         held = 0
         for batch in blocks(batches, "text"):
-            encoded = bpe.encode([t or "" for t in batch.column("text").to_pylist()])
+            encoded = bpe.encode(batch.column("text")).to_pylist()
             for doc_id, found in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 if ids and held + len(found) // 4 + 1 > ids_per_file:
                     yield flush()

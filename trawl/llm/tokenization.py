@@ -2,7 +2,7 @@
 
 Byte-level BPE never merges across the start of a new word, so a text can be
 cut before each single space that a word follows, and each distinct piece is
-encoded once per worker. The tokenizers library does the encoding; it writes
+encoded once per worker, together with others that are new. The tokenizers library does the encoding; it writes
 each byte as one printable character, and the table of those characters turns
 ids back into bytes. A token may end within a character, so decoding joins the
 bytes of all tokens before it reads them as text.
@@ -13,8 +13,6 @@ from __future__ import annotations
 import base64
 import json
 import os
-import re
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -24,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from trawl.llm.textbytes import blocks
+from trawl.llm.textbytes import blocks, buffers
 
 #: Distinct pieces that a worker remembers before it starts afresh.
 REMEMBERED = 500_000
-_WORD_START = re.compile(r"(?= \S)")
+#: Bytes that, after a space, surely begin a word: printable ASCII, and first bytes of characters of which none is white space.
+_STARTS_WORD = np.zeros(256, bool)
+_STARTS_WORD[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
 
 
 def read_vocabulary(path: str | os.PathLike) -> str:
@@ -83,18 +83,41 @@ class Codec:
         for i, token in spelled.items():
             self.bytes_of[i] = bytes(of_letter[c] for c in token) if of_letter.keys() >= set(token) else token.encode()
         self.lengths = np.array([len(b) for b in self.bytes_of], np.int64)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut_up = [_WORD_START.split(text) for text in texts]
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """Packed ids of each text; null counts as empty."""
+        data, at = buffers(texts)
+        start = np.zeros(len(data) + 1, bool)
+        start[at] = True
+        start[:-2] |= (data[:-1] == 0x20) & _STARTS_WORD[data[1:]]
+        start = np.flatnonzero(start)  # the last one is the end of the data
+        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start) - 1, [None, pa.py_buffer(start), pa.py_buffer(data)])
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [piece for piece in set().union(*cut_up) if piece not in self.known]
-        for lo in range(0, len(new), 1000):
-            some = new[lo : lo + 1000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[piece] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut_up]
+        self._learn([piece for piece in distinct if piece not in self.known])
+        found = list(map(self.known.__getitem__, distinct))
+        ids = pa.LargeListArray.from_arrays(
+            np.cumsum([0, *map(len, found)]) // 4, np.frombuffer(b"".join(found), "<u4")).take(pieces.indices)
+        ends = ids.offsets.to_numpy()[np.searchsorted(start, at)] * 4
+        return pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends.astype(np.int32)), ids.values.buffers()[1]])
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Encode pieces that are not known yet, many as one text. Only pieces that start a word can follow others."""
+        groups, others = [], []
+        for piece in new:
+            (groups if len(piece) > 1 and piece[0] == 0x20 and _STARTS_WORD[piece[1]] else others).append(piece)
+        groups = [groups[i : i + 1000] for i in range(0, len(groups), 1000)] + [[piece] for piece in others]
+        for group in groups:
+            text = b"".join(group).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(piece) for piece in group])) + 1
+            packed, start = ids.tobytes(), 0
+            for piece, end in zip(group, (ends * 4).tolist(), strict=True):
+                self.known[piece] = packed[start:end]
+                start = end
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -131,12 +154,12 @@ def encode_texts(docs: DataFrame, vocabulary: str, keep: list[str], offsets: boo
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(vocabulary)
         for batch in blocks(batches, "text"):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = bpe.encode(texts)
+            packed = bpe.encode(batch.column("text"))
+            ids = packed.to_pylist() if offsets or decoded else []
             columns = [batch.column(c) for c in keep]
-            columns += [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())]
+            columns += [pa.array([len(i.as_buffer()) // 4 for i in packed], pa.int64()), packed]
             if offsets:
-                spans = [bpe.offsets(t, i) for t, i in zip(texts, ids, strict=True)]
+                spans = [bpe.offsets(t or "", i) for t, i in zip(batch.column("text").to_pylist(), ids, strict=True)]
                 columns += [pa.array([s[k] for s in spans], pa.list_(pa.int32())) for k in (0, 1)]
             if decoded:
                 columns.append(pa.array([bpe.decode(i) for i in ids], pa.binary()))
