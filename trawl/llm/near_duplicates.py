@@ -132,7 +132,6 @@ def _verified(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
                     for row in zip(*columns, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    pairs = cut(pairs.distinct(), "near-pairs")
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     texts = docs.select("key", "text").join(wanted, "key").mapInArrow(pack, "key binary, shingles binary, counts binary")
     texts = cut(texts.groupBy("key").agg(F.first("shingles").alias("s"), F.first("counts").alias("c")), "near-shingles")
@@ -143,21 +142,39 @@ def _verified(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """The least ``key`` that each linked key is connected to, as ``label``.
 
-    Every round passes labels along the links and then takes the label of the label, so
-    chains shorten by more than half. Each round is written and read again.
+    Every round merges each key into its least neighbour and keeps only the links between keys
+    that are still apart. Keys are digests, so their order is random and the links dwindle fast.
+    Each round is written and read again.
     """
-    edges = cut(links.select("a", "b").union(links.select("b", "a")).distinct(), "near-edges")
-    labels = cut(edges.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("b")).select("key", F.least("key", "b").alias("label")), "near-labels")
+    edges = cut(links.select("a", "b").distinct(), "near-edges")
+    labels = edges.select(F.col("a").alias("key")).union(edges.select("b")).distinct().withColumn("label", F.col("key"))
     while True:
-        passed = edges.join(labels.withColumnRenamed("key", "b"), "b").groupBy(F.col("a").alias("key")).agg(F.min("label").alias("near"))
-        passed = passed.join(labels, "key").select("key", F.col("label").alias("old"), F.least("near", "label").alias("label"))
-        further = labels.select(F.col("key").alias("label"), F.col("label").alias("further"))
-        passed = cut(passed.join(further, "label").select("key", "old", F.least("label", "further").alias("label")), "near-labels")
-        labels = passed.select("key", "label")
-        if passed.where("old != label").isEmpty():
+        both = edges.select(F.col("a").alias("key"), F.col("b").alias("near")).union(edges.select("b", "a"))
+        into = cut(both.groupBy("key").agg(F.min("near").alias("near")).select("key", F.least("key", "near").alias("into")), "near-merges")
+        one, other, label = (into.select(F.col("key").alias(x), F.col("into").alias(f"into_{x}")) for x in ("a", "b", "label"))
+        labels = cut(labels.join(label, "label", "left").select("key", F.coalesce("into_label", "label").alias("label")), "near-labels")
+        apart = edges.join(one, "a").join(other, "b").where("into_a != into_b").select(*_ordered("into_a", "into_b"))
+        edges = cut(apart.distinct(), "near-edges")
+        if edges.isEmpty():
             return labels
 
 
+def _apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Distinct pairs of a text and the centre of another group that share a bucket.
+
+    A text meets the same centres in many buckets, so its centres are gathered (at most ``BANDS`` times
+    ``CENTRES``) and made distinct before they become pairs.
+    """
+    grouped = cut(shared.join(labels, "key", "left").select("band", "key", "by", F.coalesce("label", "key").alias("label")), "near-grouped")
+    centres = grouped.groupBy("band", "label").agg(F.max("by").alias("by"))
+    rank = Window.partitionBy("band").orderBy(F.col("by").desc())
+    centres = centres.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= CENTRES)
+    centres = centres.groupBy("band").agg(F.collect_list(F.struct("label", F.col("by.b").alias("b"))).alias("centres")).where(F.size("centres") > 1)
+    met = grouped.join(centres, "band").groupBy("key", "label").agg(F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
+    others = F.filter("centres", lambda centre: centre.label != F.col("label"))
+    return met.select("key", F.explode(others).alias("other")).select(*_ordered("key", "other.b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Give each row of ``docs`` the group of near-duplicates it belongs to.
 
@@ -175,18 +192,18 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     meets = shared.groupBy("key").agg(F.struct(F.sum("n").alias("n"), F.col("key").alias("b")).alias("by"))
     shared = cut(shared.select("band", "key").join(meets, "key"), "near-shared")
     leaders = shared.groupBy("band").agg(F.max("by").alias("leader")).select("band", F.col("leader.b").alias("b"))
-    links = _verified(keyed, shared.join(leaders, "band").where("key != b").select(*_ordered("key", "b")), threshold)
+    tried = cut(shared.join(leaders, "band").where("key != b").select(*_ordered("key", "b")).distinct(), "near-pairs")
+    links = _verified(keyed, tried, threshold)
     labels = components(links)
 
-    # Buckets that still hold several groups: compare each text with the centres of the other groups there.
-    grouped = shared.join(labels, "key", "left").select("band", "key", "by", F.coalesce("label", "key").alias("label"))
-    centres = cut(grouped, "near-grouped").groupBy("band", F.col("label").alias("other")).agg(F.max("by").alias("by"))
-    rank = Window.partitionBy("band").orderBy(F.col("by").desc())
-    centres = centres.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= CENTRES).select("band", "other", F.col("by.b").alias("b"))
-    again = grouped.join(centres, "band").where("label != other").select(*_ordered("key", "b")).distinct()
-    more = _verified(keyed, again.join(links, ["a", "b"], "left_anti"), threshold)
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    # Buckets that still hold several groups: compare each text with the centres of the other groups, until no groups join.
+    while True:
+        further = cut(_apart(shared, labels).join(tried, ["a", "b"], "left_anti"), "near-pairs")
+        more = _verified(keyed, further, threshold)
+        if more.isEmpty():
+            break
+        tried, links = tried.union(further), links.union(more)
+        labels = components(links)
 
     rows = keyed.select("doc_id", "key").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     rows = cut(rows, "near-rows")
