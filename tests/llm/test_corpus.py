@@ -60,6 +60,17 @@ def test_near_duplicates_equal_brute_force(corpus):
     assert kept.columns == corpus.columns and kept.count() == len({r.class_id for r in found})
 
 
+def test_components_equal_brute_force(spark):
+    rng = random.Random(3)
+    links = [(i, i + 1) for i in range(8)] + [tuple(rng.sample(range(100, 160), 2)) for _ in range(40)]
+    label = {key: key for link in links for key in link}
+    for a, b in links:
+        low, high = sorted((label[a], label[b]))
+        label = {key: low if of == high else of for key, of in label.items()}
+    found = near_duplicates.components(spark.createDataFrame(links, "a int, b int"))
+    assert {r.key: r.label for r in found.collect()} == label
+
+
 def test_probability_jaccard():
     a, b = np.array([1, 2, 3], np.uint64), np.array([2, 3, 4], np.uint64)
     one = np.ones(3, np.uint32)
