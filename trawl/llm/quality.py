@@ -8,7 +8,7 @@ expression; the texts stay in the scan and are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawl.session import cut
@@ -29,8 +29,8 @@ MAX_REPEATED_SHARE = 30
 MIN_WORDS_FOR_REFERENCE = 60
 #: The mean of both distances may be this, and more the fewer words there are to judge by.
 MAX_DISTANCE, SHORT_TEXT_MARGIN = 0.19, 3.0
-#: A language has a reference of its own if it has this share of the documents; so there are at most 1,000.
-LEAST_SHARE = 0.001
+#: A language has a reference if so many texts shape it; the mean of fewer follows single texts.
+LEAST_TEXTS = 20
 
 _SPACE = r"\x20\x09-\x0D"
 
@@ -81,27 +81,15 @@ def _mean(histogram: str, size: int) -> Column:
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """Mean histograms of each language with enough documents, and of the whole corpus (``lang`` null).
-
-    At most 1,001 rows. Texts too short for a histogram don't count.
-    """
+    """Mean histograms of each language with enough documents. Texts too short for a histogram don't count."""
     return _references(_histograms(docs, [F.col("lang").alias("_lang")]).withColumn("n_words", F.size("_words")))
 
 
 def _references(measured: DataFrame) -> DataFrame:
-    n_common = len(COMMON_WORDS[0].split()) + 1
-    long_enough = measured.where(F.col("n_words") >= MIN_WORDS_FOR_REFERENCE)
-    sums = long_enough.groupBy(F.col("_lang").alias("lang")).agg(
-        F.count("*").alias("n"), _mean("_classes", 6).alias("classes"), _mean("_common", n_common).alias("common"))
-    whole = sums.agg(F.sum("n").alias("n"), _weighted("classes", 6).alias("classes"), _weighted("common", n_common).alias("common"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy(F.lit(0)))
-    own = sums.withColumn("share", share).where(F.col("lang").isNotNull() & (F.col("share") >= LEAST_SHARE))
-    return own.select("lang", "classes", "common").unionByName(
-        whole.where("n > 0").select(F.lit(None).cast("string").alias("lang"), "classes", "common"))
-
-
-def _weighted(histogram: str, size: int) -> Column:
-    return F.array(*(F.sum(F.get(histogram, F.lit(i)) * F.col("n")) / F.sum("n") for i in range(size)))
+    long_enough = measured.where(F.col("_lang").isNotNull() & (F.col("n_words") >= MIN_WORDS_FOR_REFERENCE))
+    means = long_enough.groupBy(F.col("_lang").alias("lang")).agg(
+        F.count("*").alias("n"), _mean("_classes", 6).alias("classes"), _mean("_common", len(COMMON_WORDS[0].split()) + 1).alias("common"))
+    return means.where(F.col("n") >= LEAST_TEXTS).drop("n")
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -128,9 +116,9 @@ def judge_quality(docs: DataFrame, keep: list[str] | None = None, references: Da
     - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``;
     - ``base_failed``: fewer than 20 words, or over 30% of them in repeated 8-word windows;
     - ``character_distance``, ``common_distance``: from the histograms of the document's
-      language, or of the whole corpus if the language is null or rare;
-    - ``kept``: not failed, and near enough on average. Short texts get a margin, as few
-      words make a rough histogram.
+      language; null if the language is null or has too few documents for a reference;
+    - ``kept``: not failed, and near enough on average if there is a reference. Short texts
+      get a margin, as few words make a rough histogram.
 
     A null text counts as empty and fails. Equal rows get equal verdicts. ``references``
     come from ``language_references`` over ``docs`` unless given.
@@ -158,16 +146,12 @@ def judge_quality(docs: DataFrame, keep: list[str] | None = None, references: Da
         failed.alias("base_failed"), "_lang", "_classes", "_common"), "quality-measures")
 
     references = cut(_references(measured) if references is None else references, "quality-references")
-    whole = references.where("lang IS NULL").first()
-    corpus = {"classes": whole["classes"] if whole else [0.0] * 6,
-              "common": whole["common"] if whole else [0.0] * (len(COMMON_WORDS[0].split()) + 1)}
-    near = F.broadcast(references.where("lang IS NOT NULL"))
-    measured = measured.join(near, F.col("_lang") == near["lang"], "left")
+    measured = measured.join(references, F.col("_lang") == references["lang"], "left")
     distances = {
-        "character_distance": jensen_shannon(F.col("_classes"), F.coalesce("classes", F.lit(corpus["classes"]))),
-        "common_distance": jensen_shannon(F.col("_common"), F.coalesce("common", F.lit(corpus["common"])))}
+        "character_distance": F.when(F.col("classes").isNotNull(), jensen_shannon(F.col("_classes"), F.col("classes"))),
+        "common_distance": F.when(F.col("common").isNotNull(), jensen_shannon(F.col("_common"), F.col("common")))}
     judged = measured.drop("_lang", "lang").select("*", *(d.alias(name) for name, d in distances.items())).drop(
         "_classes", "_common", "classes", "common")
     distance = (F.col("character_distance") + F.col("common_distance")) / 2
     alike = distance <= MAX_DISTANCE + SHORT_TEXT_MARGIN / F.greatest(F.col("n_words"), F.lit(1))
-    return judged.withColumn("kept", ~F.col("base_failed") & alike)
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(alike, F.lit(True)))
