@@ -17,11 +17,11 @@ SKIPPED_HREF = r"(?i)^(javascript:|mailto:|tel:|#)"
 # links
 # --------------------------------------------------------------------------
 
-def outlinks(elements: DataFrame, cap: int = 200) -> DataFrame:
+def outlinks(elements: DataFrame, cap: int | None = 200) -> DataFrame:
     """Followable a[href] links of each page, resolved against the page url.
 
     Skips hrefs that are empty or start with javascript:, mailto:, tel: or #.
-    Keeps the first ``cap`` per page (repeats stay); position is 0-based.
+    Keeps the first ``cap`` per page, or all if it is None (repeats stay); position is 0-based.
     Input: capture_id, url, page. Columns: capture_id, position, src_url, href, dst_url.
     """
     kept = F.filter(
@@ -29,7 +29,7 @@ def outlinks(elements: DataFrame, cap: int = 200) -> DataFrame:
         lambda h: (strip_ws(h) != "") & ~F.regexp_like(strip_ws(h), F.lit(SKIPPED_HREF)),
     )
     return (
-        elements.select("capture_id", F.col("url").alias("src_url"), F.slice(kept, 1, cap).alias("hrefs"))
+        elements.select("capture_id", F.col("url").alias("src_url"), (kept if cap is None else F.slice(kept, 1, cap)).alias("hrefs"))
         .select("capture_id", "src_url", F.posexplode("hrefs").alias("position", "href"))
         .select(
             "capture_id", F.col("position").cast("int").alias("position"), "src_url", "href",

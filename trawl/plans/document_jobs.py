@@ -329,7 +329,7 @@ def crawl_round_of(spark: SparkSession, base: str, frontier: DataFrame, captures
     index_store = SnapshotStore(spark, f"{run}/index")
     index_store.publish(index_layout(docs))
     accepted = ur.url_filters(read_table(spark, base, "url_rules"))
-    links = dv.outlinks(pages).select(F.col("dst_url").alias("url"))
+    links = dv.outlinks(pages, cap=None).select(F.col("dst_url").alias("url"))
     locs, _ = dv.sitemap_urls(read_table(spark, base, "sitemaps"))
     found = links.unionByName(locs.filter(F.col("kind") == "url").select(F.col("loc").alias("url")))
     found = cut(found.filter(F.col("url").isNotNull()).distinct(), "round_found")
