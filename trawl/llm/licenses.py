@@ -1,7 +1,8 @@
 """Find license notices by an exact set-similarity join of text blocks with notice templates.
 
-A block (a line of text) matches a template if it has at least ``threshold`` of
-the template's distinct words. Template words are ordered by how many blocks of
+A block is a line of text, or the words around a line break, as notices are often
+wrapped. It matches a template if it has at least ``threshold`` of the template's
+distinct words. Template words are ordered by how many blocks of
 the corpus have them, rarest first. A match must then have one of the first
 few words (prefix filter), enough template words at all (length filter), and
 enough of them from its first shared word on (position filter); only blocks
@@ -48,11 +49,31 @@ def _needed(words: list[str], threshold: float) -> int:
     return math.ceil(threshold * len(words) - 1e-9)
 
 
+def _plain(text: Column) -> Column:
+    """Lower-case words with single spaces between them; line breaks stay."""
+    return F.regexp_replace(F.lower(text), r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]++", " ")
+
+
 def _blocks(text: Column, words: list[str]) -> Column:
     """The template words of each line, in the order of ``words``."""
-    spaced = F.regexp_replace(F.lower(text), r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]++", " ")
     known = F.array(*map(F.lit, words))
-    return F.transform(F.split(spaced, "\n"), lambda line: F.array_intersect(known, F.split(line, " ")))
+    return F.transform(F.split(_plain(text), "\n"), lambda line: F.array_intersect(known, F.split(line, " ")))
+
+
+def _wrapped(text: Column, words: list[str], reach: int) -> Column:
+    """The template words around each line break: in the last ``reach`` words of the line before it and the next ``reach`` after it.
+
+    A notice of up to ``reach`` words is whole around the first break in it, over however many lines it goes.
+    """
+    known = F.array(*map(F.lit, words))
+    lines = F.split(F.trim(F.regexp_replace(_plain(text), r" ?\n[ \n]*+", "\n")), "\n")
+    heads = F.transform(lines, lambda line: F.slice(F.split(line, " "), 1, reach))
+
+    def around(line: Column, i: Column) -> Column:
+        after = F.slice(F.flatten(F.slice(heads, i + 2, F.lit(reach))), 1, reach)
+        return F.array_intersect(known, F.concat(F.slice(F.reverse(F.split(line, " ")), 1, reach), after))
+
+    return F.transform(lines, around)
 
 
 def rarest_first(docs: DataFrame, templates: dict[str, str]) -> list[str]:
@@ -88,7 +109,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
     - ``n_phrases``, ``first_word``, ``last_word``: places where a phrase's words stand in a
       row, and the smallest and largest word number (from 0) at which one starts, else null;
     - ``phrase_labels``, ``labels``: of the phrases, and of phrases and templates, sorted;
-    - ``score``: the best containment of a template in a line, or 1 if there is a phrase.
+    - ``score``: the best containment of a template in a line or around a line break, or 1 if there is a phrase.
 
     Null and empty texts have no words and no labels. Equal rows get equal results. Letters
     are compared without case; of non-ASCII letters only their lower-case form counts.
@@ -98,7 +119,14 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
     order = rarest_first(docs, templates)
     text = F.coalesce(F.col("text"), F.lit(""))
     spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, f"[{_GAP}]++", " ")), F.lit(" "))
-    found = docs.select(F.struct("*").alias("row"), spaced.alias("_spaced"), _blocks(text, order).alias("_blocks"))
+    found = docs.select(F.struct("*").alias("row"), text.alias("_text"), spaced.alias("_spaced"), _blocks(text, order).alias("_blocks"))
+    # Only a text that has enough words of a template, wherever they stand, can hold it wrapped.
+    found = found.withColumn("_all", F.array_distinct(F.flatten("_blocks")))
+    possible = reduce(Column.__or__, (
+        F.size(F.array_intersect("_all", F.array(*map(F.lit, _template_words(notice))))) >= _needed(_template_words(notice), threshold)
+        for notice in templates))
+    reach = max(len(re.findall(r"[a-z0-9]+", notice.lower())) for notice in templates)
+    found = found.select("row", "_spaced", F.when(possible, F.concat("_blocks", _wrapped(F.col("_text"), order, reach))).otherwise(F.col("_blocks")).alias("_blocks"))
     fewest = min(_needed(_template_words(notice), threshold) for notice in templates)
     any_phrase = "(?i) (?:" + "|".join(phrases) + ") "
     found = found.select(
