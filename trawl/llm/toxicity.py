@@ -10,6 +10,7 @@ Training reads a bounded sample of labelled rows; scoring reads every text whole
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from trawl.session import cut
 
 N_TERMS = 1 << 20
 N_FACTORS = 4
-#: Labelled rows that the model is fitted on: at most so many of each label.
+#: Labelled texts that the model is fitted on: at most so many of each label.
 MAX_TRAINING_ROWS = 10_000
 PREFIXES = (4, 5, 6)
 #: A term counts if the likelihood ratio statistic of its bond with the label reaches this. Chance rarely does.
@@ -127,14 +128,15 @@ def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, seed: int = 0) -
 def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> FactorizationMachine:
     """Fit on ``text`` and ``label`` (0 or 1); rows with a null label are left out.
 
-    Of each label, the ``max_rows`` rows whose text and label hash lowest are used, so a rerun
-    takes the same rows. The tasks hash the terms; the driver gets those of the sample alone.
+    Of each label, the ``max_rows`` distinct texts that hash lowest are used, so a rerun takes the same.
+    The bias is then shifted from the sample's share of label 1 to that of all distinct texts. The tasks hash the
+    terms; the driver gets those of the sample alone.
     """
     picked = []
     labelled = labelled.select("text", F.col("label").cast("int").alias("label"))
     labelled = cut(labelled.where("label IS NOT NULL").select("label", "text", F.xxhash64("text", "label").alias("place")), "toxicity-labelled")
     for label in (0, 1):
-        last = labelled.where(F.col("label") == label).select("place").orderBy("place").limit(max_rows).agg(F.max("place")).first()[0]
+        last = labelled.where(F.col("label") == label).select("place").distinct().orderBy("place").limit(max_rows).agg(F.max("place")).first()[0]
         picked.append((F.col("label") == label) & (F.col("place") <= last if last is not None else F.lit(False)))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,11 +147,17 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Factorizati
             yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("label"), pa.array(found, pa.binary())], ["place", "label", "terms"])
 
     sample = labelled.where(picked[0] | picked[1]).mapInArrow(terms, "place bigint, label int, terms binary")
+    sample = sample.groupBy("place", "label").agg(F.first("terms").alias("terms"))
     rows = sorted((r["place"], r["label"], bytes(r["terms"])) for r in sample.toLocalIterator())
     found = [np.frombuffer(r[2], "<u4") for r in rows]
     text = np.repeat(np.arange(len(rows)), [len(f) for f in found])
     term = np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int64)
-    return fit(text, term, np.array([r[1] for r in rows], np.float64))
+    model = fit(text, term, np.array([r[1] for r in rows], np.float64))
+    total = {r["label"]: r["count"] for r in labelled.select("label", "place").distinct().groupBy("label").count().collect()}
+    used = Counter(r[1] for r in rows)
+    if used[0] and used[1]:
+        model.bias += float(np.log(total[1] / total[0]) - np.log(used[1] / used[0]))
+    return model
 
 
 def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
