@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawl.llm.alignment import align_texts
 from trawl.llm.fingerprints import compare_edits
 from trawl.llm.licenses import scan_licenses
 from trawl.llm.line_runs import remove_line_runs
@@ -95,3 +97,13 @@ def line_run_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without runs of lines that an earlier document has."""
     left = remove_line_runs(_documents(spark, folder, "doc_id", "text"))
     return left.select("row.doc_id", "n_lines", "n_removed", "row.text")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual its links are in the corpus."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = align_texts(_documents(spark, folder, "doc_id", "text"), _tokenizer("byte_bpe_50k.json"), model, ["doc_id"], groups=digest)
+    return found.texts.join(found.scores, ["block", "place"], "left").select(
+        "row.doc_id", "n_a", "n_b", "n_groups", "n_links", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")),
+        F.col("groups").alias("groups_sha256"))
