@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trawl.llm.alignment import align_texts
 from trawl.llm.fingerprints import compare_edits
+from trawl.llm.lexicon import encode_with_lexicon
 from trawl.llm.licenses import scan_licenses
 from trawl.llm.line_runs import remove_line_runs
 from trawl.llm.mixing import mix_sources, word_count
@@ -107,3 +108,11 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     return found.texts.join(found.scores, ["block", "place"], "left").select(
         "row.doc_id", "n_a", "n_b", "n_groups", "n_links", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")),
         F.col("groups").alias("groups_sha256"))
+
+
+def lexicon_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids, found with a lexicon of frequent words, and of the text they decode to."""
+    found = encode_with_lexicon(_documents(spark, folder, "doc_id", "text"), _tokenizer("byte_bpe_50k.json"), ["doc_id"])
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("row.doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
