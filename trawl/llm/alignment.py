@@ -134,8 +134,9 @@ def align(bpe: Codec, pieces: PieceCodec, texts: pa.Array) -> Aligned:
         none, zeros = np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
         return Aligned(none, zeros, none, zeros, none > 0, none > 0, none, none)
     b, at_b, odd = pieces.encode(data, at)
-    packed = bpe.encode(pc.if_else(pa.array(odd), None, texts.cast(pa.large_binary())))
-    values, at_a = buffers(packed)
+    if odd.any():
+        texts = pa.array([None if gone else text for text, gone in zip(texts.to_pylist(), odd, strict=True)], pa.string())
+    values, at_a = buffers(bpe.encode(texts))
     a, at_a = values.view("<u4"), at_a // 4
     ends_a, ends_b = np.cumsum(bpe.lengths[a]), np.cumsum(pieces.lengths[b])
     first = np.searchsorted(ends_b, np.append(0, ends_a[:-1])[: len(a)], side="right")

@@ -277,16 +277,21 @@ def merger(vocabulary: str) -> Merger:
 
 
 def frequent_words(docs: DataFrame, vocabulary: str, n: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``n`` most frequent words of all texts, sorted; among equals the smallest."""
+    """The ``n`` most frequent words of all texts, sorted; among equals the smallest.
+
+    Every text is read. Within a batch of texts, words that occur once are not counted: they are most of all words, and
+    too rare for the lexicon. The choice of words never changes an id.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", 1 << 22):
             data, at = buffers(batch.column("text"))
             start = merger(vocabulary).cuts(data, at)
             found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start) - 1, [None, pa.py_buffer(start), pa.py_buffer(data)]).value_counts()
+            found = found.filter(pc.greater(found.field("counts"), 1))
             yield pa.RecordBatch.from_arrays([found.field("values").cast(pa.binary()), found.field("counts")], ["word", "n"])
 
     counts = docs.select("text").mapInArrow(count, "word binary, n bigint").where(F.octet_length("word") <= 64)
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(n)
+    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n)
     return sorted(bytes(r["word"]) for r in top.select("word").collect())
 
 
