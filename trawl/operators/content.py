@@ -92,14 +92,15 @@ def decode_bodies(captures: DataFrame, keep=("url",)) -> DataFrame:
 # admit_pages
 # --------------------------------------------------------------------------
 
-def admit_pages(decoded: DataFrame, html: str = "html", content_type: str = "content_type") -> DataFrame:
+def admit_pages(decoded: DataFrame, html: str = "html", content_type: str = "content_type", limited: bool = True) -> DataFrame:
     """Gate decoded pages before extraction.
 
     reason, first that applies: empty_html, non_html_content (a content type is
     present and names neither html nor xml), content_not_html_like (no '<'),
     too_large (over 1,000,000 chars). Admitted rows get ``clean``: the html
     without NUL characters, cut to 900,000 chars; ``html_chars`` is the length
-    before cutting and ``truncated`` whether it was cut.
+    before cutting and ``truncated`` whether it was cut. With ``limited`` false,
+    pages of any length are admitted whole.
     """
     h = F.col(html)
     ct = F.lower(F.col(content_type))
@@ -108,19 +109,20 @@ def admit_pages(decoded: DataFrame, html: str = "html", content_type: str = "con
         F.when(h.isNull() | F.regexp_like(h, F.lit(r"(?U)^\s*$")), F.lit("empty_html"))
         .when(~is_blank(ct) & ~ct.contains("html") & ~ct.contains("xml"), F.lit("non_html_content"))
         .when(~h.contains("<"), F.lit("content_not_html_like"))
-        .when(n > MAX_HTML_CHARS, F.lit("too_large"))
+        .when(F.lit(limited) & (n > MAX_HTML_CHARS), F.lit("too_large"))
     )
     no_nul = F.regexp_replace(h, "\u0000", "")
+    cut_off = F.substring(no_nul, 1, MAX_CLEAN_CHARS) if limited else no_nul
     return (
         decoded.withColumn("reason", reason)
-        .withColumn("clean", F.when(F.col("reason").isNull(), F.substring(no_nul, 1, MAX_CLEAN_CHARS)))
+        .withColumn("clean", F.when(F.col("reason").isNull(), cut_off))
         .withColumn("html_chars", n.cast("int"))
-        .withColumn("truncated", F.when(F.col("reason").isNull(), F.length(no_nul) > MAX_CLEAN_CHARS))
+        .withColumn("truncated", F.when(F.col("reason").isNull(), F.lit(limited) & (F.length(no_nul) > MAX_CLEAN_CHARS)))
     )
 
 
-def admitted_pages(captures: DataFrame, keep=("url",), keep_html: bool = False) -> DataFrame:
-    """Decode and admit captures; returns only admitted rows with ``clean``.
+def admitted_pages(captures: DataFrame, keep=("url",), keep_html: bool = False, limited: bool = True) -> DataFrame:
+    """Decode and admit captures; returns only admitted rows with ``clean``. ``limited`` as in ``admit_pages``.
 
     Columns: capture_id, *keep, clean (and html when ``keep_html``).
     """
@@ -128,7 +130,7 @@ def admitted_pages(captures: DataFrame, keep=("url",), keep_html: bool = False)
     base = captures.select("capture_id", "url", "content", "metadata", *extra)
     dec = decode_bodies(base.withColumn("content_type", first_meta("Content-Type")),
                         keep=tuple(dict.fromkeys(("url", "content_type", *extra))))
-    adm = admit_pages(dec).filter(F.col("reason").isNull())
+    adm = admit_pages(dec, limited=limited).filter(F.col("reason").isNull())
     cols = ["capture_id", *dict.fromkeys(keep), "clean"]
     if keep_html:
         cols.append("html")

@@ -39,12 +39,14 @@ def outlinks(elements: DataFrame, cap: int | None = 200) -> DataFrame:
 
 
 def link_indegree(links: DataFrame) -> DataFrame:
-    """Per linked url: distinct linking pages and hosts, and all link rows."""
-    return links.groupBy("dst_url").agg(
-        F.count_distinct("src_url").alias("pages"),
-        F.count_distinct(lower_host(F.col("src_url"))).alias("hosts"),
-        F.count(F.lit(1)).alias("links"),
-    )
+    """Per linked url: distinct linking pages and hosts, and all link rows.
+
+    Counted in steps, each with a partial aggregate: links of a page, pages of a host, hosts.
+    """
+    pages = links.groupBy("dst_url", "src_url").agg(F.count(F.lit(1)).alias("links"))
+    hosts = pages.groupBy("dst_url", lower_host(F.col("src_url")).alias("host")).agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("links").alias("links"))
+    return hosts.groupBy("dst_url").agg(F.sum("pages").alias("pages"), F.count("host").alias("hosts"), F.sum("links").alias("links"))
 
 
 def host_link_graph(links: DataFrame) -> DataFrame:

@@ -36,17 +36,22 @@ def url_domains(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_links(spark: SparkSession, base: str, cap: int = 200) -> DataFrame:
-    """Followable links of every admitted captured page."""
+    """The first ``cap`` followable links of every captured page within the size limit."""
     pages = admitted_pages(_t(spark, base, "captures"))
     return dv.outlinks(page_elements(pages), cap)
 
 
+def all_links(captures: DataFrame) -> DataFrame:
+    """All followable links of the pages among some captures, whatever a page's length."""
+    return dv.outlinks(page_elements(admitted_pages(captures, limited=False)), cap=None)
+
+
 def outlinks(spark: SparkSession, base: str) -> DataFrame:
     return page_links(spark, base)
 
 
 def link_indegree(spark: SparkSession, base: str) -> DataFrame:
-    return dv.link_indegree(page_links(spark, base))
+    return dv.link_indegree(all_links(_t(spark, base, "captures")))
 
 
 def host_link_graph(spark: SparkSession, base: str) -> DataFrame:

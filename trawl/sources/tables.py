@@ -31,6 +31,7 @@ CAPTURES = _struct(
     ("capture_id", _L), ("url", _S), ("content", T.BinaryType()), ("text", _S),
     ("metadata", T.MapType(_S, T.ArrayType(_S))), ("http_status", _I), ("fetched_at", _TS),
 )
+FETCH_HISTORY = _struct(("fetch_id", _L), ("url", _S), ("fetched_at", _TS), ("http_status", _I), ("content_sha1", _S))
 RENDERED = _struct(
     ("url", _S), ("html_content", _S),
     ("fetch_metadata", _struct(("status", _I), ("headers", T.MapType(_S, _S)), ("content_type", _S))),
@@ -51,6 +52,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "frontier": FRONTIER,
     "status_events": STATUS_EVENTS,
     "captures": CAPTURES,
+    "fetch_history": FETCH_HISTORY,
     "rendered": RENDERED,
     "seeds": SEEDS,
     "sitemaps": SITEMAPS,
