@@ -59,11 +59,12 @@ def prefer_rendered(spark: SparkSession, base: str) -> DataFrame:
     return prefer_rendered_of(dec, read_table(spark, base, "rendered")).select("capture_id", "method", "html")
 
 
-def page_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    """Every capture with an outcome and indexable text; no page with a url is dropped."""
-    tune(spark)
-    cap = read_table(spark, base, "captures")
-    dec = C.decode_bodies(cap.withColumn("content_type", C.first_meta("Content-Type")),
+def outcomes_of(captures: DataFrame) -> DataFrame:
+    """Every capture with an outcome and indexable text: capture_id, url, method, reason, text, title.
+
+    ``title`` is the one the page declares, if it was admitted.
+    """
+    dec = C.decode_bodies(captures.withColumn("content_type", C.first_meta("Content-Type")),
                           keep=("url", "content_type", "http_status", "text"))
     adm = C.admit_pages(dec.withColumnRenamed("text", "parser_text"))
     parsed = C.page_elements(adm.select("capture_id", "url", "http_status", "parser_text", "html", "reason", "clean"),
@@ -76,11 +77,19 @@ def page_outcomes(spark: SparkSession, base: str) -> DataFrame:
         .when(code != 200, F.concat(F.lit("http_"), code.cast("string")))
         .when(F.length(strip_ws(F.coalesce(body, F.lit("")))) < MIN_CONTENT_CHARS, F.lit("too_short_or_empty"))
     )
-    x = parsed.select("capture_id", "url", "parser_text", "html", body.alias("body"), reason.alias("reason"))
+    x = parsed.select("capture_id", "url", "parser_text", "html", body.alias("body"), reason.alias("reason"),
+                      C.page_metadata_cols()["title"].alias("title"))
     ok = F.col("reason").isNull()
     text = F.when(ok, F.col("body")).otherwise(F.coalesce("parser_text", "html", F.lit("")))
     return x.select("capture_id", "url", F.when(ok, F.lit("direct")).otherwise(F.lit("fallback")).alias("method"),
-                    "reason", text.alias("text"), F.length(text).cast("int").alias("length"))
+                    "reason", text.alias("text"), "title")
+
+
+def page_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Every capture with an outcome and indexable text; no page with a url is dropped."""
+    tune(spark)
+    found = outcomes_of(read_table(spark, base, "captures"))
+    return found.select("capture_id", "url", "method", "reason", "text", F.length("text").cast("int").alias("length"))
 
 
 # --------------------------------------------------------------------------

@@ -406,6 +406,46 @@ def guessed_addresses(spark: SparkSession, base: str) -> DataFrame:
     return ct.guessed_addresses(parsed_pages(spark, base, keep=()))
 
 
+def company_col() -> Column:
+    """The company a page belongs to: its ``company_id``, else its host."""
+    company_id = C.first_meta("company_id")
+    return F.coalesce(F.when(~is_blank(company_id), company_id), host_col())
+
+
+def contact_details(spark: SparkSession, base: str, pages: DataFrame) -> DataFrame:
+    """Every contact detail of each page: capture_id, kind, value.
+
+    Kinds are email, phone, fax, social and address. Emails and addresses are in lower case, phone and fax numbers
+    are those with a known form. ``pages`` is read several times and should be written before.
+    """
+    def listed(kind: str, values: Column) -> DataFrame:
+        return pages.select("capture_id", F.lit(kind).alias("kind"), F.explode(values).alias("value"))
+
+    numbers = phones_of(spark, base, pages).where("normalized").select("capture_id", "kind", F.col("number").alias("value"))
+    found = listed("email", F.transform(ct.emails_col(F.col("html")), F.lower)).union(numbers)
+    found = found.union(listed("social", F.flatten(F.map_values(ct.social_col(F.col("html"))))))
+    for addresses in (ct.structured_addresses(jsonld_item_rows(pages)), ct.tagged_addresses(pages), ct.guessed_addresses(pages)):
+        found = found.union(addresses.select("capture_id", F.lit("address"), collapse_ws(F.lower("raw"))))
+    return found.where(~is_blank("value"))
+
+
+def company_contact_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per company, every contact detail its pages have shown, from when to when, and whether a current page still does.
+
+    Sightings are first reduced to one for each page address, so that a company's share of the pages doesn't matter.
+    """
+    captures = _captures(spark, base)
+    pages = materialize(spark, parsed_pages(spark, base, keep=("url", "metadata", "fetched_at"), keep_html=True).withColumn("ld_items", J.page_items()))
+    current = captures.groupBy("url").agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
+    who = pages.select("capture_id", "url", "fetched_at", company_col().alias("company")).where("company IS NOT NULL")
+    who = who.join(current.select("capture_id", F.lit(True).alias("current")), "capture_id", "left")
+    seen = contact_details(spark, base, pages).join(who, "capture_id").groupBy("company", "kind", "value", "url").agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.max("current").alias("current"))
+    return seen.groupBy("company", "kind", "value").agg(
+        F.count(F.lit(1)).alias("pages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.coalesce(F.max("current"), F.lit(False)).alias("current"))
+
+
 def company_contact_directory(spark: SparkSession, base: str) -> DataFrame:
     """Per company, all distinct emails (lower-cased) and normalised phones of its pages.
 

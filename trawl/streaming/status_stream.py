@@ -20,17 +20,12 @@ from trawl.plans.status_jobs import NORMALIZED_EVENTS_SQL
 from trawl.session import job_dir, tune
 from trawl.sources.snapshots import SnapshotStore
 from trawl.sources.tables import FRONTIER, read_table
-from trawl.streaming.common import EventStore, run_until_caught_up, stream_table
+from trawl.streaming.common import EventStore, latest_before, run_until_caught_up, stream_table
 
 EVENT_COLUMNS = ["seq", "url", "status", "host", "ts", "stage"]
 URL_BUCKETS = 256  # partitions of the discovery store; a batch reads only the buckets of its urls
 
 
-def _latest_before(store: SnapshotStore, version: int) -> int | None:
-    earlier = [v for v in store.versions() if v < version]
-    return earlier[-1] if earlier else None
-
-
 # --------------------------------------------------------------------------
 # frontier tracking
 # --------------------------------------------------------------------------
@@ -51,7 +46,7 @@ def track_status(spark: SparkSession, events: DataFrame, frontier: DataFrame, ru
             return
         good, _ = st.normalize_status_events(batch)
         incoming = st.fold_state(good)
-        prev_v = _latest_before(state, batch_id)
+        prev_v = latest_before(state, batch_id)
         merged = incoming if prev_v is None else st.merge_states(state.read(version=prev_v), incoming)
         state.publish(merged, version=batch_id)
         current = state.read(version=batch_id)
@@ -128,7 +123,7 @@ def dedupe_discoveries_stream(spark: SparkSession, events: DataFrame, run: str,
             return
         history = store.read_parts(buckets).join(touched, "url", "left_semi")
         redone = st.dedupe_discoveries(history, gap_s)
-        prev_v = _latest_before(out, batch_id)
+        prev_v = latest_before(out, batch_id)
         kept = redone if prev_v is None else out.read(version=prev_v).join(touched, "url", "left_anti").unionByName(redone)
         out.publish(kept.select("seq", "url", "ts"), version=batch_id)
 
@@ -166,7 +161,7 @@ def crawl_metrics_stream(spark: SparkSession, events: DataFrame, run: str, width
             return
         hist = store.read_parts(days)
         redone = st.crawl_metrics(hist, width).join(touched, "window_start", "left_semi")
-        prev_v = _latest_before(out, batch_id)
+        prev_v = latest_before(out, batch_id)
         res = redone if prev_v is None else out.read(version=prev_v).join(
             touched, "window_start", "left_anti").unionByName(redone)
         out.publish(res, version=batch_id)
