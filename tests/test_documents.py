@@ -64,15 +64,19 @@ def test_rendered_page_wins_only_when_rendering_succeeded(spark):
 
 
 def test_merge_keeps_existing_values(spark, tmp_path):
-    body = "<html><head><title>B</title></head><body><p>" + "w " * 40 + "</p></body></html>"
-    meta = dict(HTML, **{"title": ["  ", "A"], "depth": ["1"]})
-    cap = caps(spark, [("http://a.example/", body, None, meta, 200)])
+    body = "<html lang='de'><head><title>B</title><meta name='keywords' content='spark, storm'></head><body><p>" + "w " * 40 + "</p></body></html>"
+    given = dict(HTML, **{"parse.title": ["A", " "], "parse.keywords": [" "], "depth": ["1"], "seo_description": ["", "mine", "more"]})
+    cap = caps(spark, [("http://a.example/", body, None, given, 200), ("http://a.example/2", body, None, HTML, 200),
+                       ("not a url", "", None, dict(HTML, document_id=[" "], languages=[]), 200)])
     base = str(tmp_path / "tables")
     cap.write.parquet(f"{base}/captures.parquet")
-    m = dj.merge_enrichment(spark, base).first()["metadata"]
-    assert m["title"] == ["A"] and m["depth"] == ["1"]
-    assert m["company_id"] == ["http://a.example/"]
-    assert len(m["document_id"][0]) == 40
+    m = {r.capture_id: r.metadata for r in dj.merge_enrichment(spark, base).collect()}
+    first, second, third = (m[i] for i in sorted(m))
+    document_id = first.pop("document_id")
+    assert len(document_id[0]) == 40
+    assert first == given | {"parse.keywords": ["spark", "storm"], "languages": ["De"], "company_id": ["http://a.example/"]}
+    assert second["parse.title"] == ["B"] and "title" not in second
+    assert third == dict(HTML, document_id=[" "], languages=[], company_id=["not a url"])
 
 
 def test_bulk_lines_pair_action_and_document(spark):

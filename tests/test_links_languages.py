@@ -86,16 +86,8 @@ def test_expand_frontier_terminates_on_a_cycle(spark):
 
 
 def test_language_detection_held_out_accuracy(spark):
-    base = data_dir("sf0.1")
-    samples = read_table(spark, base, "lang_samples")
-    profiles = page_jobs.language_profiles(spark, base).checkpoint()
-    held = samples.filter((F.col("sample_id") % 5 == 0) & F.col("lang").isNotNull()).select(
-        F.col("sample_id").alias("doc_id"), "text", F.lower("lang").alias("label"))
-    det = lg.detect_languages(held.select("doc_id", "text"), profiles)
-    j = held.join(det, "doc_id", "left")
-    total = j.count()
-    right = j.filter(F.col("top_lang") == F.col("label")).count()
-    assert total > 0 and right / total >= 0.95
+    found = lg.detection_accuracy(read_table(spark, data_dir("sf0.1"), "lang_samples")).first()
+    assert found.samples > 100 and found.accuracy >= 0.95
 
 
 def test_url_duplicates_match_a_brute_force_grouping(spark):

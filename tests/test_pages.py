@@ -116,3 +116,22 @@ def test_jsonld_items_keep_order_and_skip_invalid(spark):
     assert [r["item_type"] for r in rows] == [None, "X", "PostalAddress"]
     addr = ct.structured_addresses(items).first()
     assert (addr["street"], addr["postal_code"], addr["country"]) == ("Main St 5", "10115", "DE")
+
+
+def test_generated_descriptions_equal_the_summaries(spark):
+    from helpers import data_dir
+
+    base = data_dir("sf0.01")
+    generated = {r.capture_id: r.description for r in pj.page_descriptions(spark, base).where("source = 'generated'").collect()}
+    summaries = {r.capture_id: r.summary for r in pj.summarize_pages(spark, base).collect()}
+    assert len(generated) > 50 and generated == {i: summaries[i] for i in generated}
+
+
+def test_long_pages_are_read_whole(spark, tmp_path):
+
+
+    body = "<html><body>" + "".join(f"<p>paragraph {i} of a very long page</p>" for i in range(40_000)) + "<p>the end of it</p></body></html>"
+    assert len(body) > 1_500_000
+    spark.createDataFrame([(1, "http://a/", body.encode(), None, {}, 200, dt.datetime(2024, 1, 1))], CAPTURES).write.parquet(str(tmp_path / "captures.parquet"))
+    assert pj.main_content(spark, str(tmp_path)).first().text.endswith("the end of it")
+    assert pj.body_text(spark, str(tmp_path)).count() == 0  # this job keeps the size limit

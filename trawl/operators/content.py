@@ -126,7 +126,7 @@ def admitted_pages(captures: DataFrame, keep=("url",), keep_html: bool = False,
 
     Columns: capture_id, *keep, clean (and html when ``keep_html``).
     """
-    extra = [k for k in keep if k != "url"]
+    extra = [k for k in keep if k not in ("url", "html_chars")]  # the latter comes from admission
     base = captures.select("capture_id", "url", "content", "metadata", *extra)
     dec = decode_bodies(base.withColumn("content_type", first_meta("Content-Type")),
                         keep=tuple(dict.fromkeys(("url", "content_type", *extra))))

@@ -141,7 +141,7 @@ def extract_documents_of(spark: SparkSession, base: str, pages: DataFrame, stats
         "capture_id", "url", "fetched_at",
         document_id(company, norm).alias("document_id"),
         F.coalesce(company, F.col("url")).alias("company_id"),
-        F.coalesce(parser_title, meta["title"]).alias("title"),
+        F.coalesce(meta["title"], parser_title).alias("title"),
         meta["author"].alias("author"), meta["published"].alias("date"), meta["modified"].alias("modified"),
         meta["canonical"].alias("canonical"),
         F.get(F.transform(F.filter("page.metas", lambda m: m["property"] == "og:site_name"), lambda m: m["content"]),
@@ -203,13 +203,16 @@ def extract_documents_of(spark: SparkSession, base: str, pages: DataFrame, stats
 
 
 def extract_documents(spark: SparkSession, base: str) -> DataFrame:
-    parsed = pj.parsed_pages(spark, base, keep=("url", "metadata", "fetched_at"), keep_html=True)
+    parsed = pj.parsed_pages(spark, base, keep=("url", "metadata", "fetched_at"), keep_html=True, limited=False)
     pages = pj.materialize(spark, parsed.withColumn("ld_items", J.page_items()))
     return extract_documents_of(spark, base, pages)
 
 
 def merge_enrichment(spark: SparkSession, base: str) -> DataFrame:
-    """Parser metadata with extracted fields added where no non-blank value exists yet."""
+    """Page metadata, completed with extracted fields.
+
+    A key that has a value keeps its whole list. One that is missing or has only blanks gets what was extracted, if anything was.
+    """
     pages = pj.materialize(spark, pj.parsed_pages(spark, base, keep=("url", "metadata")))
     meta = C.page_metadata_cols()
     langs, _ = lg.declared_languages_cols(J.page_items())
@@ -237,24 +240,19 @@ def merge_enrichment(spark: SparkSession, base: str) -> DataFrame:
         F.lit(None).cast("array<string>").alias("x_keywords"))
     allr = j.unionByName(rest)
     m = F.coalesce(F.col("metadata"), F.create_map().cast("map<string,array<string>>"))
-
-    def entry(key: str, extracted: Column) -> Column:
-        existing = F.get(F.filter(F.coalesce(m[key], F.array().cast("array<string>")), lambda v: ~is_blank(v)), 0)
-        ext_vals = F.filter(extracted, lambda v: ~is_blank(v))
-        value = F.when(existing.isNotNull(), F.array(existing)).when(F.size(ext_vals) > 0, ext_vals)
-        return F.when(value.isNotNull(), F.struct(F.lit(key).alias("key"), value.alias("value")))
-
-    def one(c):
-        return F.when(F.col(c).isNotNull(), F.array(F.col(c))).otherwise(F.array().cast("array<string>"))
-    added = F.filter(F.array(
-        entry("title", one("x_title")), entry("company_id", one("x_company_id")),
-        entry("description", one("x_description")),
-        entry("keywords", F.coalesce("x_keywords", F.array().cast("array<string>"))),
-        entry("languages", F.coalesce("x_languages", F.array().cast("array<string>"))),
-        entry("document_id", one("x_document_id"))), lambda e: e.isNotNull())
-    keys = F.array(*[F.lit(k) for k in ("title", "company_id", "description", "keywords", "languages", "document_id")])
-    kept = F.map_filter(m, lambda k, v: ~F.array_contains(keys, k))
-    return allr.select("capture_id", F.map_concat(kept, F.map_from_entries(added)).alias("metadata"))
+    extracted = {
+        "parse.title": F.array("x_title"), "company_id": F.array("x_company_id"), "seo_description": F.array("x_description"),
+        "parse.keywords": F.col("x_keywords"), "languages": F.col("x_languages"), "document_id": F.array("x_document_id")}
+
+    def entry(key: str, found: Column) -> Column:
+        found = F.filter(found, lambda v: ~is_blank(v))
+        replaces = (F.size(found) > 0) & ~F.coalesce(F.exists(m[key], lambda v: ~is_blank(v)), F.lit(False))
+        return F.when(replaces, F.struct(F.lit(key).alias("key"), found.alias("value")))
+
+    added = F.filter(F.array(*[entry(key, found) for key, found in extracted.items()]), lambda e: e.isNotNull())
+    allr = allr.select("capture_id", m.alias("m"), F.map_from_entries(added).alias("added"))
+    kept = F.map_filter("m", lambda k, v: ~F.map_contains_key("added", k))
+    return allr.select("capture_id", F.map_concat(kept, "added").alias("metadata"))
 
 
 # --------------------------------------------------------------------------

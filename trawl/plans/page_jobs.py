@@ -18,6 +18,7 @@ from trawl.operators import content as C
 from trawl.operators import jsonld as J
 from trawl.operators import keywords as kw
 from trawl.operators import languages as lg
+from trawl.plans.frontier_jobs import publish_side
 from trawl.session import cut, tune
 from trawl.sources.tables import read_table
 
@@ -27,9 +28,9 @@ def _captures(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "captures")
 
 
-def parsed_pages(spark: SparkSession, base: str, keep=("url",), keep_html: bool = False) -> DataFrame:
-    """Admitted captures parsed once: capture_id, *keep, [html], page."""
-    return C.page_elements(C.admitted_pages(_captures(spark, base), keep=keep, keep_html=keep_html))
+def parsed_pages(spark: SparkSession, base: str, keep=("url",), keep_html: bool = False, limited: bool = True) -> DataFrame:
+    """Admitted captures parsed once: capture_id, *keep, [html], page. ``limited`` as in ``admit_pages``."""
+    return C.page_elements(C.admitted_pages(_captures(spark, base), keep=keep, keep_html=keep_html, limited=limited))
 
 
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def admit_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_elements(spark: SparkSession, base: str) -> DataFrame:
-    return parsed_pages(spark, base)
+    return parsed_pages(spark, base, limited=False)
 
 
 def body_text(spark: SparkSession, base: str) -> DataFrame:
@@ -133,7 +134,7 @@ def main_content_of(pages: DataFrame, min_chars: int = 50, repeat_pages: int = 3
 
 
 def main_content(spark: SparkSession, base: str) -> DataFrame:
-    mc = main_content_of(parsed_pages(spark, base))
+    mc = main_content_of(parsed_pages(spark, base, limited=False))
     return mc.select("capture_id", "url", "host", "text", F.length("text").alias("chars"),
                      word_count("text").alias("words"))
 
@@ -181,7 +182,7 @@ def summarize(texts: DataFrame, sentences: int = 3, limit: int = 160,
 
 
 def summarize_pages(spark: SparkSession, base: str) -> DataFrame:
-    mc = main_content_of(parsed_pages(spark, base))
+    mc = main_content_of(parsed_pages(spark, base, limited=False))
     return summarize(mc.select("capture_id", "text"))
 
 
@@ -200,11 +201,8 @@ def _declared_description(pages: DataFrame) -> DataFrame:
     ]
 
     def ld_desc(it):
-        d = J.field(it, "description")
-        d2 = J.field(it, "desc")
-        s = F.coalesce(F.when(J._kind(d) == "STRING", F.try_variant_get(d, "$", "string")),
-                       F.when(J._kind(d2) == "STRING", F.try_variant_get(d2, "$", "string")))
-        return F.when(~is_blank(s), collapse_ws(unescape_entities(s)))
+        texts = [F.when(J._kind(v) == "STRING", F.try_variant_get(v, "$", "string")) for v in (J.field(it, "description"), J.field(it, "desc"))]
+        return F.coalesce(*[F.when(~is_blank(s), collapse_ws(unescape_entities(s))) for s in texts])
     ld = F.get(F.filter(F.transform(items_of(pages), ld_desc), lambda x: x.isNotNull()), 0)
     tiers.append((ld, "jsonld"))
     desc = F.coalesce(*[c for c, _ in tiers])
@@ -216,13 +214,14 @@ def descriptions_of(spark: SparkSession, pages: DataFrame, main: DataFrame | Non
                     stats: tuple[DataFrame, int] | None = None) -> DataFrame:
     """Description with its source; the summary is computed only for pages that need it.
 
-    ``main`` is the main text of the pages when the caller already has it;
-    ``stats`` are fitted summary statistics.
+    Sentences are weighed against the main texts of all ``pages``, so a summary is the one that ``summarize`` gives the
+    whole corpus. ``main`` is that text when the caller already has it; ``stats`` are fitted summary statistics.
     """
     declared = _declared_description(pages)
     need = declared.filter(F.col("declared").isNull()).select("capture_id")
     if main is None:
-        main = main_content_of(pages.join(need, "capture_id", "left_semi"))
+        main = cut(main_content_of(pages), "main_text")
+    stats = stats or summary_statistics(main)
     gen = summarize(main.join(need, "capture_id", "left_semi").select("capture_id", "text"), stats=stats)
     j = declared.join(gen, "capture_id", "left")
     d = F.coalesce("declared", F.when(~is_blank("summary"), F.col("summary")))
@@ -231,8 +230,10 @@ def descriptions_of(spark: SparkSession, pages: DataFrame, main: DataFrame | Non
 
 
 def page_descriptions(spark: SparkSession, base: str) -> DataFrame:
-    pages = materialize(spark, parsed_pages(spark, base))
-    return descriptions_of(spark, pages)
+    """The description of each page within the size limit; longer pages only count as text to weigh sentences against."""
+    pages = materialize(spark, parsed_pages(spark, base, keep=("url", "html_chars"), limited=False))
+    within = pages.where(F.col("html_chars") <= C.MAX_HTML_CHARS).select("capture_id")
+    return descriptions_of(spark, pages).join(within, "capture_id", "left_semi")
 
 
 # --------------------------------------------------------------------------
@@ -288,16 +289,15 @@ def declared_languages(spark: SparkSession, base: str) -> DataFrame:
     return parsed_pages(spark, base, keep=()).select("capture_id", langs.alias("languages"), n.alias("count"))
 
 
-def language_profiles(spark: SparkSession, base: str, holdout_every: int = 5) -> DataFrame:
-    """Profiles trained on the labelled samples outside the held-out fifth (sample_id % 5 == 0)."""
-    samples = read_table(spark, base, "lang_samples")
-    if holdout_every:
-        samples = samples.filter(F.col("sample_id") % holdout_every != 0)
-    return lg.train_language_profiles(samples)
+def language_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles learned from all labelled samples."""
+    return lg.train_language_profiles(read_table(spark, base, "lang_samples"))
 
 
 def train_language_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Language profiles from all samples; how well such profiles do on samples left out of them is written beside."""
     tune(spark)
+    publish_side(spark, lg.detection_accuracy(read_table(spark, base, "lang_samples")), "train_language_profiles", "accuracy")
     return language_profiles(spark, base)
 
 
