@@ -193,7 +193,7 @@ def test_toxicity_learns_meetings_of_terms(spark):
         rows.append((i, words(i, 12) + " " + " ".join(pair), int(len(pair) == 2)))
     docs = spark.createDataFrame(rows, "doc_id int, text string, label int")
     scored = toxicity.score(docs.where("doc_id >= 1000").union(docs.limit(1).selectExpr("-1", "CAST(NULL AS string)", "0")),
-                            toxicity.train(docs.where("doc_id < 1000"))).collect()
+                            toxicity.train(docs.where("doc_id < 1000"), docs)).collect()
     assert np.mean([(r.score >= 0.5) == r.label for r in scored]) > 0.97
     assert all(0 <= r.score <= 1 for r in scored)
 
@@ -208,7 +208,7 @@ def test_empty_tables(spark, empty, vocabulary):
     assert fingerprints.compare_edits(empty).isEmpty()
     assert tokenization.encode_texts(empty, vocabulary, ["doc_id"]).isEmpty()
     assert token_files.read_token_files(spark, token_files.write_token_files(empty, vocabulary, 2)).isEmpty()
-    assert toxicity.score(empty, toxicity.train(empty)).isEmpty()
+    assert toxicity.score(empty, toxicity.train(empty, empty)).isEmpty()
 
 
 def test_pipeline_on_odd_rows(spark, corpus):

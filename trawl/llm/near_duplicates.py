@@ -116,8 +116,8 @@ def _bands(docs: DataFrame) -> DataFrame:
     return cut(signed.groupBy("key").agg(F.first("bands").alias("bands")), "near-signatures").select("key", F.explode("bands").alias("band"))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a``, ``b`` of keys whose texts are similar enough."""
+def _packed(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``key`` and the packed shingles of the ``wanted`` keys' texts. This is the only time that texts are shuffled."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             text, shingle, weight = shingles(batch.column("text"))
@@ -125,6 +125,12 @@ def _verified(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
             parts = [[x[i:j].astype(kind).tobytes() for i, j in zip(at, at[1:], strict=False)] for x, kind in ((shingle, "<u8"), (weight, "<u4"))]
             yield pa.RecordBatch.from_arrays([batch.column("key"), *(pa.array(p, pa.binary()) for p in parts)], ["key", "shingles", "counts"])
 
+    texts = docs.select("key", "text").join(wanted, "key").mapInArrow(pack, "key binary, shingles binary, counts binary")
+    return cut(texts.groupBy("key").agg(F.first("shingles").alias("s"), F.first("counts").alias("c")), "near-shingles")
+
+
+def _verified(packed: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a``, ``b`` of keys whose texts are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(c) for c in ("sa", "ca", "sb", "cb")]
@@ -132,10 +138,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
                     for row in zip(*columns, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = docs.select("key", "text").join(wanted, "key").mapInArrow(pack, "key binary, shingles binary, counts binary")
-    texts = cut(texts.groupBy("key").agg(F.first("shingles").alias("s"), F.first("counts").alias("c")), "near-shingles")
-    one, other = (texts.select(F.col("key").alias(x), F.col("s").alias(f"s{x}"), F.col("c").alias(f"c{x}")) for x in "ab")
+    one, other = (packed.select(F.col("key").alias(x), F.col("s").alias(f"s{x}"), F.col("c").alias(f"c{x}")) for x in "ab")
     return cut(pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a binary, b binary"), "near-links")
 
 
@@ -193,13 +196,14 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     shared = cut(shared.select("band", "key").join(meets, "key"), "near-shared")
     leaders = shared.groupBy("band").agg(F.max("by").alias("leader")).select("band", F.col("leader.b").alias("b"))
     tried = cut(shared.join(leaders, "band").where("key != b").select(*_ordered("key", "b")).distinct(), "near-pairs")
-    links = _verified(keyed, tried, threshold)
+    packed = _packed(keyed, tried.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    links = _verified(packed, tried, threshold)
     labels = components(links)
 
     # Buckets that still hold several groups: compare each text with the centres of the other groups, until no groups join.
     while True:
         further = cut(_apart(shared, labels).join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        more = _verified(keyed, further, threshold)
+        more = _verified(packed, further, threshold)
         if more.isEmpty():
             break
         tried, links = tried.union(further), links.union(more)
@@ -214,7 +218,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def keep_first(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` with the least ``doc_id`` of each group of near-duplicates; equal rows count once."""
-    found = near_duplicates(docs, threshold).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id", "key").distinct()
-    kept = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("of"), _key(F.col("text")).alias("at"))
-    kept = kept.join(found, (F.col("at") == F.col("key")) & F.col("of").eqNullSafe(F.col("doc_id"))).dropDuplicates(["of", "at"])
-    return kept.select("row.*")
+    def name(doc_id: Column, key: Column) -> Column:  # one key for both, so that dropping equal rows needs no further shuffle
+        return F.unhex(F.md5(F.concat(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary"), F.lit(":").cast("binary"), key)))
+
+    found = near_duplicates(docs, threshold).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    found = found.select(name(F.col("doc_id"), F.col("key")).alias("name")).distinct()
+    kept = docs.select(F.struct("*").alias("row"), name(F.col("doc_id").cast("bigint"), _key(F.col("text"))).alias("name"))
+    return kept.join(found, "name").dropDuplicates(["name"]).select("row.*")

@@ -79,7 +79,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder, "doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label")).where(~held_out)
-    scored = score(docs, train(docs.join(labels, "doc_id")))
+    scored = score(docs, train(docs, labels))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -125,19 +125,18 @@ def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, seed: int = 0) -
     return model
 
 
-def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> FactorizationMachine:
-    """Fit on ``text`` and ``label`` (0 or 1); rows with a null label are left out.
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> FactorizationMachine:
+    """Fit on the ``text`` of ``docs`` and its ``label`` (0 or 1) in ``labels``, joined by ``doc_id``; null labels are left out.
 
-    Of each label, the ``max_rows`` distinct texts that hash lowest are used, so a rerun takes the same.
-    The bias is then shifted from the sample's share of label 1 to that of all distinct texts. The tasks hash the
-    terms; the driver gets those of the sample alone.
+    Of each label, the ``max_rows`` distinct texts that hash lowest are used, so a rerun takes the same. They are chosen by
+    hashes; only texts of the sample move. The bias is then shifted from the sample's share of label 1 to that of all
+    distinct texts. The tasks hash the terms; the driver gets those of the sample alone.
     """
-    picked = []
-    labelled = labelled.select("text", F.col("label").cast("int").alias("label"))
-    labelled = cut(labelled.where("label IS NOT NULL").select("label", "text", F.xxhash64("text", "label").alias("place")), "toxicity-labelled")
-    for label in (0, 1):
-        last = labelled.where(F.col("label") == label).select("place").distinct().orderBy("place").limit(max_rows).agg(F.max("place")).first()[0]
-        picked.append((F.col("label") == label) & (F.col("place") <= last if last is not None else F.lit(False)))
+    labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IS NOT NULL")
+    places = docs.select("doc_id", F.xxhash64("text").alias("place")).join(labels, "doc_id")
+    places = cut(places.groupBy("label", "place").agg(F.min("doc_id").alias("doc_id")), "toxicity-labelled")
+    sample = [places.where(F.col("label") == label).orderBy("place").limit(max_rows) for label in (0, 1)]
+    sample = cut(sample[0].union(sample[1]), "toxicity-sample")
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -146,14 +145,16 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Factorizati
             found = [term[a:b].astype("<u4").tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("label"), pa.array(found, pa.binary())], ["place", "label", "terms"])
 
-    sample = labelled.where(picked[0] | picked[1]).mapInArrow(terms, "place bigint, label int, terms binary")
-    sample = sample.groupBy("place", "label").agg(F.first("terms").alias("terms"))
-    rows = sorted((r["place"], r["label"], bytes(r["terms"])) for r in sample.toLocalIterator())
+    # At most twice max_rows ids are broadcast. An id that several texts share stands for the one that was chosen.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("place")).join(F.broadcast(sample), ["doc_id", "place"])
+    found = texts.select("place", "label", "text").mapInArrow(terms, "place bigint, label int, terms binary")
+    found = found.groupBy("place", "label").agg(F.first("terms").alias("terms"))
+    rows = sorted((r["place"], r["label"], bytes(r["terms"])) for r in found.toLocalIterator())
     found = [np.frombuffer(r[2], "<u4") for r in rows]
     text = np.repeat(np.arange(len(rows)), [len(f) for f in found])
     term = np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int64)
     model = fit(text, term, np.array([r[1] for r in rows], np.float64))
-    total = {r["label"]: r["count"] for r in labelled.select("label", "place").distinct().groupBy("label").count().collect()}
+    total = {r["label"]: r["count"] for r in places.groupBy("label").count().collect()}
     used = Counter(r[1] for r in rows)
     if used[0] and used[1]:
         model.bias += float(np.log(total[1] / total[0]) - np.log(used[1] / used[0]))
