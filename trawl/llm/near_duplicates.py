@@ -117,12 +117,20 @@ def _bands(docs: DataFrame) -> DataFrame:
 
 
 def _packed(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``key`` and the packed shingles of the ``wanted`` keys' texts. This is the only time that texts are shuffled."""
+    """``key`` and the packed shingles of the ``wanted`` keys' texts. This is the only time that texts are shuffled.
+
+    Every search round moves what is packed here, so 32 bits stand for a shingle, and counts are left out if all are one.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             text, shingle, weight = shingles(batch.column("text"))
-            at = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            parts = [[x[i:j].astype(kind).tobytes() for i, j in zip(at, at[1:], strict=False)] for x, kind in ((shingle, "<u8"), (weight, "<u4"))]
+            short = (shingle >> np.uint64(32)).astype("<u4")  # still in order within a text
+            new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (short[1:] != short[:-1]))[: len(text)])
+            weight = np.add.reduceat(weight, new) if len(new) else weight
+            text, short = text[new], short[new]
+            at = np.searchsorted(text, np.arange(batch.num_rows + 1)).tolist()
+            spans = list(zip(at, at[1:], strict=False))
+            parts = [[short[i:j].tobytes() for i, j in spans], [b"" if (weight[i:j] == 1).all() else weight[i:j].astype("<u4").tobytes() for i, j in spans]]
             yield pa.RecordBatch.from_arrays([batch.column("key"), *(pa.array(p, pa.binary()) for p in parts)], ["key", "shingles", "counts"])
 
     texts = docs.select("key", "text").join(wanted, "key").mapInArrow(pack, "key binary, shingles binary, counts binary")
@@ -131,11 +139,14 @@ def _packed(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _verified(packed: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a``, ``b`` of keys whose texts are similar enough."""
+    def unpack(shingle: pa.Scalar, count: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+        shingle, count = (np.frombuffer(x.as_buffer(), "<u4") for x in (shingle, count))
+        return shingle, count if len(count) else np.ones(len(shingle), np.uint32)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(c) for c in ("sa", "ca", "sb", "cb")]
-            near = [similarity(*(np.frombuffer(x.as_buffer(), k) for x, k in zip(row, ("<u8", "<u4", "<u8", "<u4"), strict=True))) >= threshold
-                    for row in zip(*columns, strict=True)]
+            near = [similarity(*unpack(sa, ca), *unpack(sb, cb)) >= threshold for sa, ca, sb, cb in zip(*columns, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     one, other = (packed.select(F.col("key").alias(x), F.col("s").alias(f"s{x}"), F.col("c").alias(f"c{x}")) for x in "ab")
