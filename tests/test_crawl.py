@@ -8,8 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from trawl.plans.crawl_jobs import Responses, crawl
-from trawl.sources.tables import CAPTURES, FRONTIER
+from trawl.plans.crawl_jobs import Responses, crawl, crawl_round_of
+from trawl.sources.tables import CAPTURES, DIAL_PLAN, FRONTIER, LANG_SAMPLES, RENDERED, SITEMAPS, URL_RULES
 
 NOW = dt.datetime(2024, 1, 31)
 
@@ -73,3 +73,22 @@ def test_crawl_equals_a_plain_loop(spark, site, tmp_path):
     again = crawl(frontier, responses, str(tmp_path / "run"))  # nothing is left to do
     assert again.versions() == store.versions()
     assert store.read().where(F.col("depth") > 2).isEmpty()
+
+
+def test_round_carries_depth_follows_redirects_and_indexes_every_fetched_page(spark, tmp_path):
+    url, text = "http://a.example/{}".format, "a sentence that is long enough to be the main text of a page"
+    body = f"<html lang='en'><body><p>{text}</p><a href='/two'>y</a><a href='/known'>y</a></body></html>".encode()
+    captures = [(1, url("one"), body, None, {}, 200, NOW), (2, url("short"), b"<p>few words</p>", None, {}, 200, NOW),
+                capture(3, url("moved"), status=301, location="/new#x"), capture(4, url("deep"), ["/deeper"]), capture(5, url("gone"), status=404)]
+    queued = [(url(u), "NEW", None, None, 0, None, depth, None) for u, depth in (("one", None), ("short", 0), ("moved", 1), ("deep", 2), ("gone", 0))]
+    queued.append((f" {url('known')}", "FETCHED", None, None, 0, None, 0, None))
+    sitemap = f"<urlset><url><loc>{url('listed')}</loc></url></urlset>"
+    for name, rows, schema in (("rendered", [], RENDERED), ("sitemaps", [(url("map"), "a.example", sitemap)], SITEMAPS), ("dial_plan", [("DE", "49", "0", 6, 12)], DIAL_PLAN),
+                               ("url_rules", [(1, True, ".*")], URL_RULES), ("lang_samples", [(1, "en", "some words to learn from"), (2, "de", "ein paar andere")], LANG_SAMPLES)):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    done = crawl_round_of(spark, str(tmp_path), spark.createDataFrame(queued, FRONTIER), spark.createDataFrame(captures, CAPTURES))
+    found = {r.url.strip().rsplit("/", 1)[1]: (r.status, r.depth) for r in done["frontier"].collect()}
+    assert found == {"one": ("FETCHED", None), "short": ("FETCHED", 0), "moved": ("REDIRECT", 1), "deep": ("FETCHED", 2), "gone": ("ERROR", 0),
+                     "known": ("FETCHED", 0), "two": ("NEW", 1), "new#x": ("NEW", 2), "listed": ("NEW", 1)}
+    index = {r.url: (r.text, "fallback" in r.extraction_metadata) for r in done["documents"].collect()}
+    assert index == {url("one"): (text, False), url("short"): ("<p>few words</p>", True), url("deep"): (index[url("deep")][0], True)}

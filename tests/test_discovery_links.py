@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from trawl.plans import document_jobs
+from trawl.plans import crawl_jobs
 from trawl.operators.discovery import outlinks
 
 
@@ -24,9 +24,9 @@ def test_links_beyond_the_cap(spark, monkeypatch):
         caps.append(cap)
         raise Asked
 
-    monkeypatch.setattr(document_jobs.dv, "outlinks", asked)
+    monkeypatch.setattr(crawl_jobs.dv, "outlinks", asked)
     try:
-        document_jobs.crawl_round(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+        crawl_jobs.crawl_round(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
     except Asked:
         pass
     assert caps == [None]

@@ -224,3 +224,19 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert out[0] == out[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_stream_job_goes_on_in_its_run_folder(spark, tmp_path):
+    from trawl.sources.snapshots import SnapshotStore
+
+    def arrive(*rows):
+        events = [(u, s, dt.datetime(2024, 1, 1, h), i, "fetch") for u, s, h, i in rows]
+        spark.createDataFrame(events, STATUS_EVENTS).coalesce(1).write.mode("append").parquet(str(tmp_path / "status_events.parquet"))
+
+    run = str(tmp_path / "run")
+    arrive(("http://a/", "DISCOVERED", 1, 1), ("http://a/", "FETCHED", 2, 2))
+    first = status_stream.crawl_metrics(spark, str(tmp_path), run)
+    assert first.count() == 2
+    arrive(("http://a/", "ERROR", 0, 3), ("http://a/", "FETCHED", 2, 2))  # late, and delivered again
+    found = status_stream.crawl_metrics(spark, str(tmp_path), run).collect()
+    assert sum(r.events for r in found) == 3 and SnapshotStore(spark, f"{run}/metrics").versions() == [0, 1]

@@ -1,10 +1,8 @@
 """Document assembly: rendered-page preference, outcomes, the full search record,
-metadata merge, the index layout, and one full crawl round."""
+metadata merge and the index layout."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +10,8 @@ from trawl.functions.text import collapse_ws, is_blank, strip_ws, word_count
 from trawl.functions.urls import document_id, normalize_url
 from trawl.operators import contacts as ct
 from trawl.operators import content as C
-from trawl.operators import discovery as dv
-from trawl.operators import frontier as fr
 from trawl.operators import jsonld as J
 from trawl.operators import languages as lg
-from trawl.operators import status as st
-from trawl.operators import urlrules as ur
 from trawl.plans import page_jobs as pj
 from trawl.session import cut, job_dir, tune
 from trawl.sources.snapshots import SnapshotStore
@@ -303,61 +297,3 @@ def index_documents(spark: SparkSession, base: str) -> DataFrame:
     store = SnapshotStore(spark, f"{job_dir(spark, 'index_documents')}/documents")
     store.publish(index_layout(docs))
     return store.read()
-
-
-# --------------------------------------------------------------------------
-# one crawl round
-# --------------------------------------------------------------------------
-
-def crawl_round_of(spark: SparkSession, base: str, frontier: DataFrame, captures: DataFrame,
-                   now: datetime = fr.DEFAULT_NOW, n: int | None = None) -> dict[str, DataFrame]:
-    """Claim, resolve, extract, index, discover and merge statuses into the next frontier.
-
-    All due URLs are claimed, or the first ``n``. Returns the claimed batch, the indexed documents, the discovery events and
-    the next frontier (each written under the run folder).
-    """
-    run = job_dir(spark, "crawl_round")
-    batch, claimed = fr.claim_due(frontier, now) if n is None else fr.claim_batch(frontier, n=n, now=now)
-    store = SnapshotStore(spark, f"{run}/frontier")
-    store.publish(claimed.select(*fr.FRONTIER_COLUMNS), version=0)
-    claimed = store.read()
-    resolved = fr.resolve_captures(claimed, captures)
-    outcome_rows = resolved.select("url", "outcome", "capture_id")
-    fetched = captures.join(outcome_rows.filter(F.col("outcome") == "FETCHED").select("capture_id"),
-                            "capture_id", "left_semi")
-    dec = C.decode_bodies(fetched.withColumn("content_type", C.first_meta("Content-Type")),
-                          keep=("url", "content_type", "metadata", "fetched_at"))
-    chosen = prefer_rendered_of(dec.select("capture_id", "url", "html"), read_table(spark, base, "rendered"))
-    dec = dec.drop("html").join(chosen.select("capture_id", "html"), "capture_id")
-    adm = C.admit_pages(dec).filter(F.col("reason").isNull()).select(
-        "capture_id", "url", "metadata", "fetched_at", "html", "clean")
-    pages = cut(C.page_elements(adm), "round_pages")
-    docs = extract_documents_of(spark, base, pages)
-    index_store = SnapshotStore(spark, f"{run}/index")
-    index_store.publish(index_layout(docs))
-    accepted = ur.url_filters(read_table(spark, base, "url_rules"))
-    links = dv.outlinks(pages, cap=None).select(F.col("dst_url").alias("url"))
-    locs, _ = dv.sitemap_urls(read_table(spark, base, "sitemaps"))
-    found = links.unionByName(locs.filter(F.col("kind") == "url").select(F.col("loc").alias("url")))
-    found = cut(found.filter(F.col("url").isNotNull()).distinct(), "round_found")
-    found = found.filter(accepted(F.col("url")))
-    now_col = fr.ts_lit(now)
-    discovered = found.select("url", F.lit("DISCOVERED").alias("status"), now_col.alias("ts"),
-                              F.xxhash64("url", F.lit("discovered")).alias("seq"), F.lit("parse").alias("stage"))
-    outcomes = resolved.select("url", F.col("outcome").alias("status"), now_col.alias("ts"),
-                               F.xxhash64("url", F.lit("fetch")).alias("seq"), F.lit("fetch").alias("stage"))
-    events, _ = st.normalize_status_events(outcomes.unionByName(discovered), dedupe=False)
-    # discoveries of urls already in the queue only refresh their status when they are new
-    known = claimed.select("url")
-    fresh = events.filter(F.col("stage") == "fetch").unionByName(
-        events.filter(F.col("stage") == "parse").join(known, "url", "left_anti"))
-    nxt = st.apply_status_events(claimed, fresh)
-    store.publish(nxt.select(*fr.FRONTIER_COLUMNS), version=1)
-    return {"batch": batch, "documents": index_store.read(), "events": fresh, "frontier": store.read()}
-
-
-def crawl_round(spark: SparkSession, base: str) -> DataFrame:
-    tune(spark)
-    out = crawl_round_of(spark, base, read_table(spark, base, "frontier"), read_table(spark, base, "captures"))
-    return out["frontier"]
-

@@ -89,10 +89,13 @@ def count_corpus(spark: SparkSession, captures: DataFrame, run: str) -> CorpusCo
     return stores
 
 
-def corpus_statistics(spark: SparkSession, base: str) -> DataFrame:
-    """On how many current pages each term occurs, and how often, with the captures read as a stream."""
+def corpus_statistics(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    """On how many current pages each term occurs, and how often, with the captures read as a stream.
+
+    With the run folder of an earlier call, only captures that have arrived since are read.
+    """
     tune(spark)
-    stores = count_corpus(spark, stream_table(spark, base, "captures"), job_dir(spark, "corpus_statistics"))
+    stores = count_corpus(spark, stream_table(spark, base, "captures"), run or job_dir(spark, "corpus_statistics"))
     if stores.counts.current() is None:
         return spark.createDataFrame([], "term string, pages bigint, occurrences bigint")
     return stores.counts.read()

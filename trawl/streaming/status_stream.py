@@ -7,7 +7,8 @@ its checkpoint; every micro-batch writes its outputs as version ``batch_id``
 of write-once snapshots, so a replayed batch changes nothing.
 
 The job functions of (spark, folder of tables) read ``status_events`` as a
-stream, run it until caught up and return the final result table.
+stream, run it until caught up and return the final result table. With a run
+folder of an earlier call they go on where it stopped.
 """
 
 from __future__ import annotations
@@ -56,9 +57,9 @@ def track_status(spark: SparkSession, events: DataFrame, frontier: DataFrame, ru
     return out
 
 
-def track_status_stream(spark: SparkSession, base: str) -> DataFrame:
+def track_status_stream(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     tune(spark)
-    run = job_dir(spark, "track_status_stream")
+    run = run or job_dir(spark, "track_status_stream")
     out = track_status(spark, stream_table(spark, base, "status_events"), read_table(spark, base, "frontier"), run)
     if out.current() is None:
         return read_table(spark, base, "frontier")
@@ -83,9 +84,9 @@ def ingest_status(spark: SparkSession, events: DataFrame, run: str) -> EventStor
     return store
 
 
-def ingest_status_stream(spark: SparkSession, base: str) -> DataFrame:
+def ingest_status_stream(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     tune(spark)
-    run = job_dir(spark, "ingest_status_stream")
+    run = run or job_dir(spark, "ingest_status_stream")
     store = ingest_status(spark, stream_table(spark, base, "status_events"), run)
     return store.read().select(*EVENT_COLUMNS, "day")
 
@@ -131,9 +132,9 @@ def dedupe_discoveries_stream(spark: SparkSession, events: DataFrame, run: str,
     return out
 
 
-def dedupe_discoveries(spark: SparkSession, base: str) -> DataFrame:
+def dedupe_discoveries(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     tune(spark)
-    run = job_dir(spark, "dedupe_discoveries")
+    run = run or job_dir(spark, "dedupe_discoveries")
     out = dedupe_discoveries_stream(spark, stream_table(spark, base, "status_events"), run)
     if out.current() is None:
         return spark.createDataFrame([], "seq bigint, url string, ts timestamp")
@@ -170,9 +171,9 @@ def crawl_metrics_stream(spark: SparkSession, events: DataFrame, run: str, width
     return out
 
 
-def crawl_metrics(spark: SparkSession, base: str) -> DataFrame:
+def crawl_metrics(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     tune(spark)
-    run = job_dir(spark, "crawl_metrics")
+    run = run or job_dir(spark, "crawl_metrics")
     out = crawl_metrics_stream(spark, stream_table(spark, base, "status_events"), run)
     if out.current() is None:
         return st.crawl_metrics(st.normalize_status_events(read_table(spark, base, "status_events"))[0])
