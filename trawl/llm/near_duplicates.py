@@ -149,7 +149,8 @@ def _verified(packed: DataFrame, pairs: DataFrame, threshold: float) -> DataFram
             near = [similarity(*unpack(sa, ca), *unpack(sb, cb)) >= threshold for sa, ca, sb, cb in zip(*columns, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    one, other = (packed.select(F.col("key").alias(x), F.col("s").alias(f"s{x}"), F.col("c").alias(f"c{x}")) for x in "ab")
+    # Shingles are long rows and grow with the corpus, so they are never broadcast, however few there are.
+    one, other = (packed.select(F.col("key").alias(x), F.col("s").alias(f"s{x}"), F.col("c").alias(f"c{x}")).hint("merge") for x in "ab")
     return cut(pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a binary, b binary"), "near-links")
 
 
