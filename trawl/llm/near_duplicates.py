@@ -8,8 +8,10 @@ can be the first of any slot, which for long texts is soon.
 
 Texts that agree in a whole band of slots share a bucket. Each is compared with
 the text of the bucket that meets most others, then with the centres of the
-groups that are still apart, never with all of the bucket. Two texts are linked
-if their exact similarity reaches the threshold.
+largest groups that are still apart, never with all of the bucket. This joins
+most groups at little cost. Where a bucket still holds several groups, an exact
+join on rare shingles finds the links that are left. Two texts are linked if
+their exact similarity reaches the threshold.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trawl.llm.prefix_join import candidates, unpack
 from trawl.llm.textbytes import RollingHash, blocks, buffers, mix, words
 from trawl.session import cut
 
@@ -29,7 +32,7 @@ THRESHOLD = 0.8
 #: At similarity 0.8, two texts agree in at least one of 20 bands of 5 slots with probability 0.9996.
 BANDS, ROWS = 20, 5
 
-#: Groups of one bucket whose centres are compared with every text of the bucket.
+#: Groups of one bucket whose centres are compared with every text of the bucket before the exact join.
 CENTRES = 8
 
 _HASH = RollingHash(seed=1, fold_case=True)
@@ -139,10 +142,6 @@ def _packed(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _verified(packed: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a``, ``b`` of keys whose texts are similar enough."""
-    def unpack(shingle: pa.Scalar, count: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-        shingle, count = (np.frombuffer(x.as_buffer(), "<u4") for x in (shingle, count))
-        return shingle, count if len(count) else np.ones(len(shingle), np.uint32)
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(c) for c in ("sa", "ca", "sb", "cb")]
@@ -190,6 +189,14 @@ def _apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
     return met.select("key", F.explode(others).alias("other")).select(*_ordered("key", "other.b")).distinct()
 
 
+def _left_apart(shared: DataFrame, labels: DataFrame, packed: DataFrame) -> DataFrame:
+    """Packed shingles of the texts that share a bucket with another group; ``team`` stands for their own group."""
+    grouped = shared.select("band", "key").join(labels, "key", "left").select("band", "key", F.xxhash64(F.coalesce("label", "key")).alias("team"))
+    grouped = cut(grouped, "near-grouped")
+    mixed = cut(grouped.groupBy("band").agg(F.min("team").alias("least"), F.max("team").alias("most")).where("least != most").select("band"), "near-mixed")
+    return cut(packed.join(grouped.join(mixed, "band").select("key", "team").distinct(), "key"), "near-apart")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Give each row of ``docs`` the group of near-duplicates it belongs to.
 
@@ -221,6 +228,12 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         tried, links = tried.union(further), links.union(more)
         labels = components(links)
 
+    # What no centre shows: links between other members of groups that share a bucket.
+    last = cut(candidates(_left_apart(shared, labels, packed), threshold).join(tried, ["a", "b"], "left_anti"), "near-pairs")
+    more = _verified(packed, last, threshold)
+    if not more.isEmpty():
+        labels = components(links.union(more))
+
     rows = keyed.select("doc_id", "key").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     rows = cut(rows, "near-rows")
     texts = rows.groupBy("label", "key").agg(F.min("doc_id").alias("doc_id"))
