@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trawl.functions.text import is_blank, strip_ws
 from trawl.functions.urls import resolve_url, url_part
+from trawl.operators.frontier import is_seed
 from trawl.operators.urlrules import clean_host, lower_host
 from trawl.session import cut
 
@@ -106,6 +107,34 @@ def sitemap_urls(sitemaps: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, x.filter(bad_cond).select("sitemap_url", "host", "body")
 
 
+def w3c_time(text: Column) -> Column:
+    """The moment a W3C date-time names; missing parts take their earliest value. Null if it isn't a valid one.
+
+    A time needs a zone; a date without time is UTC.
+    """
+    date, clock = r"[0-9]{4}(?:-[0-9]{2}(?:-[0-9]{2})?)?", r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:[0-9]{2})"
+    day = F.concat(text, F.substring(F.lit("-01-01"), F.length(text) - 3, F.lit(6)), F.lit("T00:00:00Z"))
+    full = F.when(F.regexp_like(text, F.lit(rf"\A{date}\z")), day).when(
+        F.regexp_like(text, F.lit(rf"\A{clock}\z")), F.regexp_replace(text, r"(T[0-9]{2}:[0-9]{2})(?=[Z+-])", "$1:00"))
+    return full.try_cast("timestamp")
+
+
+def sitemap_refresh(locs: DataFrame, frontier: DataFrame, fetches: DataFrame, accepted) -> DataFrame:
+    """What each page listed in sitemaps needs: 'add' if the queue lacks it, 'refetch' if it changed since its last fetch, else 'keep'.
+
+    ``accepted(col)`` is the url filter a page must pass. Columns: url, action, lastmod (the latest valid one of all
+    sitemaps), last_fetch (the latest that brought the page or said that it is unchanged).
+    """
+    pages = locs.where(F.col("kind") == "url").groupBy(F.col("loc").alias("url")).agg(F.max(w3c_time(F.col("lastmod"))).alias("lastmod"))
+    # written before filtering, as rules would otherwise run for each listing
+    pages = cut(pages, "listed-pages").where(is_seed(F.col("url")) & accepted(F.col("url")))
+    known = frontier.select(strip_ws("url").alias("url")).distinct().withColumn("known", F.lit(True))
+    good = F.col("http_status").between(200, 299) | (F.col("http_status") == 304)
+    fetched = fetches.where(good).groupBy(strip_ws("url").alias("url")).agg(F.max("fetched_at").alias("last_fetch"))
+    action = F.when(F.col("known").isNull(), "add").when(F.col("lastmod") > F.col("last_fetch"), "refetch").otherwise("keep")
+    return pages.join(known, "url", "left").join(fetched, "url", "left").select("url", action.alias("action"), "lastmod", "last_fetch")
+
+
 def sitemap_coverage(locs: DataFrame, frontier: DataFrame) -> DataFrame:
     """Per host, listed page urls and how many are already in the frontier (exact, trimmed)."""
     pages = locs.filter(F.col("kind") == "url").select("loc").distinct()

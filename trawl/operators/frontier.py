@@ -188,6 +188,11 @@ def filter_depth(frontier: DataFrame, max_depth: int = 2) -> DataFrame:
     return frontier.filter(F.coalesce(F.col("depth"), F.lit(0)) <= max_depth)
 
 
+def is_seed(url: Column) -> Column:
+    """Whether a trimmed url can be crawled: http or https, with a host."""
+    return F.regexp_like(url, F.lit(r"(?i)^https?://(?:[^@/?#]*@)?[^:/?#@\s]+"))
+
+
 def seed_frontier(frontier: DataFrame, seeds: DataFrame, now: datetime = DEFAULT_NOW) -> tuple[DataFrame, DataFrame]:
     """Add valid seed URLs as NEW, due-now, depth-0 rows; existing rows are untouched.
 
@@ -197,7 +202,7 @@ def seed_frontier(frontier: DataFrame, seeds: DataFrame, now: datetime = DEFAULT
     ``(new_frontier, invalid_seeds)``.
     """
     s = seeds.withColumn("_u", strip_ws("url"))
-    valid = F.regexp_like(F.col("_u"), F.lit(r"(?i)^https?://(?:[^@/?#]*@)?[^:/?#@\s]+"))
+    valid = is_seed(F.col("_u"))
     good, bad = s.filter(valid), s.filter(~valid | F.col("_u").isNull())
     per_url = good.groupBy("_u").agg(
         F.min_by("company_id", F.when(F.col("company_id").isNotNull(), F.struct("submitted_at", "company_id")))

@@ -62,6 +62,35 @@ def status_periods(events: DataFrame) -> DataFrame:
         F.max("status").alias("status"), F.min("begun").alias("valid_from"), F.min("ended").alias("valid_to"), F.sum("n").alias("events"))
 
 
+FEWEST_URLS = 3
+
+
+def host_outages(events: DataFrame, fewest_urls: int = FEWEST_URLS) -> DataFrame:
+    """Find when each host was down: failures of several urls without a successful fetch between them.
+
+    Input: clean status events (``host``, ``url``, ``status``, ``ts``, ``seq``), one row for each ``seq``. Events without a host, and those
+    that are neither a fetch nor a failure, don't count. Per host, in order of (ts, seq), the failures between two
+    successes are one run; with ``fewest_urls`` different urls it is an outage.
+    Columns: host, first_seq, started, last_failure, ended (the success that follows, null if none does), failures, urls.
+    """
+    fetched = events.where(F.col("status").isin("FETCHED", "ERROR", "FETCH_ERROR") & (F.col("host") != "unknown"))
+    rows = in_ranges(fetched.select("host", "url", "ts", "seq", (F.col("status") == "FETCHED").alias("success")), "host", "ts", "seq")
+    ranges = rows.groupBy("host", "range").agg(F.count_if("success").alias("successes"))
+    ranges = ranges.select("host", "range", F.coalesce(F.sum("successes").over(_earlier("host")), F.lit(0)).alias("earlier"))
+    # A run and the success that ends it have the same number of successes before them.
+    here = F.count_if("success").over(_within("host", "ts", "seq").rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("here", here).join(ranges, ["host", "range"]).withColumn("run", F.col("earlier") + F.col("here"))
+    failure = F.when(~F.col("success"), F.struct("ts", "seq"))
+    by_url = rows.groupBy("host", "run", "url").agg(
+        F.min(failure).alias("first"), F.max(failure).alias("last"), F.min(F.when(F.col("success"), F.col("ts"))).alias("ended"),
+        F.count_if(~F.col("success")).alias("failures"))
+    runs = by_url.groupBy("host", "run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min("ended").alias("ended"), F.sum("failures").alias("failures"),
+        F.count_if(F.col("failures") > 0).alias("urls"))
+    return runs.where(F.col("urls") >= fewest_urls).select(
+        "host", F.col("first.seq").alias("first_seq"), F.col("first.ts").alias("started"), F.col("last.ts").alias("last_failure"), "ended", "failures", "urls")
+
+
 RETRY_SECONDS, DEFAULT_SECONDS = 1800, 86_400
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from trawl.functions.text import is_blank, strip_ws
 from trawl.functions.urls import document_id, normalize_url
 from trawl.operators import content as C
+from trawl.operators import discovery as dv
+from trawl.operators import urlrules as ur
 from trawl.operators.frontier import ts_lit
 from trawl.plans.document_jobs import outcomes_of
 from trawl.plans.graph_jobs import newest
@@ -83,3 +85,39 @@ def update_search_index(spark: SparkSession, base: str, since: datetime = DEFAUL
         latest = newest(captures.where(captured)).select("capture_id")
         changes = update_index(store, page_documents(captures.join(latest, "capture_id", "left_semi")), mapping)
     return changes
+
+
+def removals(captures: DataFrame, url_rules: DataFrame, robots: DataFrame) -> DataFrame:
+    """Indexed URLs whose document has to leave, and the first reason that applies.
+
+    A URL is indexed if it ever answered with status 2xx. It leaves if its newest answer says that it is 'gone' (404, 410) or
+    has 'moved' (3xx but 304), or if the URL 'rules' or its host's 'robots' file forbid it. Other errors may pass, so
+    they remove nothing. Columns: url, document_id (of the newest 2xx capture), reason.
+    """
+    company = C.first_meta("company_id")
+    indexed = F.when(F.col("http_status").between(200, 299), F.struct("fetched_at", "capture_id"))
+    urls = captures.select("url", "http_status", "fetched_at", "capture_id", F.when(~is_blank(company), company).alias("company")).groupBy("url").agg(
+        F.max_by("http_status", F.struct("fetched_at", "capture_id")).alias("status"), F.max(indexed).alias("indexed"), F.max_by("company", indexed).alias("company"))
+    urls = cut(urls.where(F.col("indexed").isNotNull()).drop("indexed"), "indexed-urls")
+    by_rules = ur.filter_url_rules(urls, url_rules).select("url", F.col("allowed").alias("by_rules"))
+    by_robots = dv.apply_robots(urls, robots).select("url", F.col("allowed").alias("by_robots"))
+    status = F.col("status")
+    reason = (F.when(status.isin(404, 410), "gone").when(status.between(300, 399) & (status != 304), "moved")
+              .when(~F.col("by_rules"), "rules").when(~F.col("by_robots"), "robots"))
+    found = urls.join(by_rules, "url").join(by_robots, "url").withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return found.select("url", document_id(F.col("company"), normalize_url("url")).alias("document_id"), "reason")
+
+
+def index_removals(spark: SparkSession, base: str) -> DataFrame:
+    """Remove documents whose page is gone, has moved or may no longer be crawled; tells which and why.
+
+    The index without them is written as a new version.
+    """
+    tune(spark)
+    captures = read_table(spark, base, "captures")
+    latest = newest(captures.where("http_status BETWEEN 200 AND 299")).select("capture_id")
+    store = SnapshotStore(spark, f"{job_dir(spark, 'index_removals')}/index")
+    store.publish(map_fields(page_documents(captures.join(latest, "capture_id", "left_semi")), INDEX_FIELDS))
+    leaving = cut(removals(captures, read_table(spark, base, "url_rules"), read_table(spark, base, "robots")), "index-removals")
+    store.publish(store.read().join(leaving, "url", "left_anti"))
+    return leaving

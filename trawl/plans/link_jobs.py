@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawl.functions.text import strip_ws
 from trawl.operators import discovery as dv
 from trawl.operators import urlrules as ur
 from trawl.operators.content import admitted_pages, page_elements
-from trawl.operators.frontier import due_urls
-from trawl.plans.frontier_jobs import publish_side
-from trawl.session import tune
+from trawl.operators.frontier import DEFAULT_NOW, due_urls, seed_frontier, ts_lit
+from trawl.plans.frontier_jobs import publish_frontier, publish_side
+from trawl.session import cut, tune
 from trawl.sources.tables import read_table
 
 
@@ -79,6 +82,28 @@ def sitemap_coverage(spark: SparkSession, base: str) -> DataFrame:
     return dv.sitemap_coverage(rows, _t(spark, base, "frontier"))
 
 
+def refreshed_queue(frontier: DataFrame, pages: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """The queue with the pages to 'add' as new seeds and those to 'refetch' due now; all other rows stay as they are."""
+    again = pages.where("action = 'refetch'").select(F.col("url").alias("_page"))
+    due = F.col("_page").isNotNull()
+    queue = frontier.join(again, strip_ws("url") == F.col("_page"), "left").withColumns({
+        "status": F.when(due, "NEW").otherwise(F.col("status")), "nextfetchdate": F.when(due, ts_lit(now)).otherwise(F.col("nextfetchdate"))})
+    added = pages.where("action = 'add'").select("url", F.lit(None).cast("string").alias("company_id"), ts_lit(now).alias("submitted_at"))
+    return seed_frontier(queue.drop("_page"), added, now)[0]
+
+
+def sitemap_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Bring the queue in line with the sitemaps: add newly listed pages, fetch those again that changed, and write the whole queue.
+
+    Unparseable sitemap files are quarantined.
+    """
+    listed, frontier = sitemap_urls(spark, base), _t(spark, base, "frontier")
+    accepted = ur.url_filters(_t(spark, base, "url_rules"))
+    pages = cut(dv.sitemap_refresh(listed, frontier, _t(spark, base, "fetch_history"), accepted), "sitemap-pages")
+    publish_frontier(spark, refreshed_queue(frontier, pages), "sitemap_refresh")
+    return pages
+
+
 def robots_rules(spark: SparkSession, base: str) -> DataFrame:
     return dv.robots_rules(_t(spark, base, "robots"))
 

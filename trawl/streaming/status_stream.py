@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawl.operators import history
 from trawl.operators import status as st
 from trawl.plans.status_jobs import NORMALIZED_EVENTS_SQL
 from trawl.session import job_dir, tune
@@ -97,6 +98,31 @@ FROM ({NORMALIZED_EVENTS_SQL})
 """
 
 
+def host_outages(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    """When each host was down, so that its fetches can pause and be repeated later.
+
+    The stream keeps the clean events current; outages are read from all of them, so late events count in their place.
+    """
+    tune(spark)
+    store = ingest_status(spark, stream_table(spark, base, "status_events"), run or job_dir(spark, "host_outages"))
+    events = store.read() if store.exists() else st.normalize_status_events(read_table(spark, base, "status_events"))[0]
+    return history.host_outages(events)
+
+
+HOST_OUTAGES_SQL = f"""
+WITH fetches AS (
+  SELECT host, url, ts, seq, status = 'FETCHED' AS success FROM ({NORMALIZED_EVENTS_SQL})
+  WHERE status IN ('FETCHED', 'ERROR', 'FETCH_ERROR') AND host <> 'unknown'),
+numbered AS (
+  SELECT *, coalesce(sum(success::INT) OVER (PARTITION BY host ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+  FROM fetches)
+SELECT host, arg_min(seq, (ts, seq)) FILTER (NOT success) AS first_seq, min(ts) FILTER (NOT success) AS started,
+       max(ts) FILTER (NOT success) AS last_failure, min(ts) FILTER (success) AS ended,
+       count(*) FILTER (NOT success) AS failures, count(DISTINCT url) FILTER (NOT success) AS urls
+FROM numbered GROUP BY host, run HAVING count(DISTINCT url) FILTER (NOT success) >= 3
+"""
+
+
 # --------------------------------------------------------------------------
 # discovery de-duplication and metrics: recompute only what a batch touched
 # --------------------------------------------------------------------------
