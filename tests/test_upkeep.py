@@ -9,9 +9,9 @@ from helpers import assert_same, data_dir, duck
 from pyspark.sql import functions as F
 
 from trawl.functions.urls import document_id, normalize_url
-from trawl.operators import discovery, history
+from trawl.operators import content, discovery, history
 from trawl.operators.urlrules import url_filters
-from trawl.plans import index_jobs, link_jobs
+from trawl.plans import document_jobs, index_jobs, link_jobs
 from trawl.sources.tables import CAPTURES, FETCH_HISTORY, FRONTIER, ROBOTS, URL_RULES
 from trawl.streaming import status_stream
 
@@ -90,3 +90,29 @@ def test_sitemaps_refresh_the_queue(spark):
     queue = {r.url: (r.status, r.nextfetchdate, r.depth) for r in link_jobs.refreshed_queue(frontier, pages, day(30).replace(tzinfo=dt.timezone.utc)).collect()}
     assert queue == {"http://a/new": ("NEW", day(30), 0), " http://a/changed": ("NEW", day(30), 1), "http://a/old": ("FETCHED", day(90), 1),
                      "http://a/unfetched": ("FETCHED", day(90), 1), "http://a/other": ("FETCHED", day(90), 1)}
+
+
+def test_politeness_compares_with_the_longest_delay(spark):
+    urls = ["http://Slow/1", "http://slow/2", "http://slow/3", "http://free/1", "http://quick/1", "http://quick/2"]
+    due = spark.createDataFrame([(u, "NEW", T0, "{}", 0, u.split("/")[2], 0, None) for u in urls], FRONTIER)
+    robots = spark.createDataFrame([
+        ("http://slow/robots.txt", "Slow", "User-agent: friendlybot\nCrawl-delay: 5\nCrawl-delay: 90\nUser-agent: *\nCrawl-delay: 7"),
+        ("http://quick/robots.txt", "quick", "User-agent: *\nCrawl-delay: 0.5\nCrawl-delay: soon\nCrawl-delay: -3")], ROBOTS)
+    assert {tuple(r) for r in discovery.host_politeness(due, robots).collect()} == {
+        ("slow", 3, 1.0, 30.0, True, 2.0, 60.0), ("free", 1, 1.0, None, False, 0.0, 0.0), ("quick", 2, 1.0, 0.5, False, 1.0, 1.0)}
+
+
+def test_provenance_names_the_sources_that_counted(spark):
+    pages = {
+        1: '<html lang=" en-US "><head><meta property="og:locale" content="en_GB"><meta name="twitter:language" content="de">'
+           '<meta property="article:tag" content=" b "><meta property="article:tag" content="a"><meta property="article:tag" content="b">'
+           '<meta property="article:section" content="News"><script type="application/ld+json">{"inLanguage": ["fr", "en", "fr-CA"]}</script></head><body>x</body></html>',
+        2: "<html><body>text</body></html>", 3: '<html lang="?"><body>text</body></html>'}
+    facts = {1: {"title": ["One", "Two"], "parse.title": [" "], "fetch.statusCode": ["200"]}, 2: {"Content-Type": ["text/html"]}, 3: None}
+    parsed = content.page_elements(spark.createDataFrame([(i, facts[i], "UTF-8", html) for i, html in pages.items()],
+                                                         "capture_id bigint, metadata map<string,array<string>>, charset string, clean string"))
+    detected = spark.createDataFrame([(2, ["en"]), (3, None)], "capture_id bigint, languages array<string>")
+    assert {r.capture_id: tuple(r)[1:] for r in document_jobs.provenance_of(parsed, detected).collect()} == {
+        1: ("extracted", {"html_lang": ["en-US"], "twitter:language": ["de"], "jsonld": ["Fr", "En"]},
+            {"title": "One", "statusCode": "200", "charset": "UTF-8"}, ["News"], ["b", "a"]),
+        2: ("detected", {}, {"content_type": "text/html", "charset": "UTF-8"}, None, None), 3: ("none", {}, {"charset": "UTF-8"}, None, None)}

@@ -240,3 +240,22 @@ def page_metadata_cols(page: str = "page") -> dict[str, Column]:
                                    _prop_values("dateModified", "content", page=page),
                                    m("http_equiv", "last-modified"), m("name", "last-modified")),
     }
+
+
+def fetch_facts(charset: Column | None = None) -> Column:
+    """What the fetcher reported about a page, as a map without blank values: title, content_type, statusCode, charset."""
+    def first_of(*keys: str) -> Column:
+        return F.coalesce(*(F.when(~is_blank(first_meta(k)), first_meta(k)) for k in keys))
+
+    facts = {"title": first_of("parse.title", "title"), "content_type": first_of("Content-Type", "parse.Content-Type"), "statusCode": first_of("fetch.statusCode")}
+    if charset is not None:
+        facts["charset"] = charset
+    entries = F.array(*(F.when(v.isNotNull(), F.struct(F.lit(k).alias("key"), v.alias("value"))) for k, v in facts.items()))
+    return F.map_from_entries(F.array_compact(entries))
+
+
+def declared_topics(prop: str, page: str = "page") -> Column:
+    """Distinct contents of a page's meta tags of one property, such as ``article:tag``, in order; null if there are none."""
+    texts = F.transform(F.filter(F.col(f"{page}.metas"), lambda m: F.lower(m["property"]) == prop), lambda m: strip_ws(m["content"]))
+    found = F.array_distinct(F.filter(texts, lambda t: t != ""))
+    return F.when(F.size(found) > 0, found)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trawl.functions.text import is_blank, strip_ws
 from trawl.functions.urls import resolve_url, url_part
-from trawl.operators.frontier import is_seed
+from trawl.operators.frontier import is_seed, plan_host
 from trawl.operators.urlrules import clean_host, lower_host
 from trawl.session import cut
 
@@ -277,6 +277,20 @@ def robots_blocked_due(due: DataFrame, robots: DataFrame, agent: str = "friendly
     )
 
 
+def host_politeness(due: DataFrame, robots: DataFrame, delay_s: float = 1.0, agent: str = "friendlybot") -> DataFrame:
+    """Per host, the planned time between requests against the crawl delay that its robots files ask for.
+
+    ``planned_s`` and ``polite_s`` are the seconds from the first to the last due request at the planned
+    and at the longer of both delays.
+    """
+    hosts = due.groupBy(F.lower(plan_host()).alias("host")).agg(F.count("*").alias("due"))
+    asked = host_robots_policy(robots, agent).select("host", "crawl_delay_s")
+    planned, gaps = F.lit(float(delay_s)), F.col("due") - 1
+    return hosts.join(asked, "host", "left").select(
+        "host", "due", planned.alias("planned_delay_s"), "crawl_delay_s", F.coalesce(F.col("crawl_delay_s") > planned, F.lit(False)).alias("too_fast"),
+        (gaps * planned).alias("planned_s"), (gaps * F.greatest(planned, "crawl_delay_s")).alias("polite_s"))
+
+
 # --------------------------------------------------------------------------
 # frontier expansion
 # --------------------------------------------------------------------------

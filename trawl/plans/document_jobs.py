@@ -146,7 +146,8 @@ def extract_documents_of(spark: SparkSession, base: str, pages: DataFrame, stats
         F.length("html").cast("int").alias("received_html_chars"),
         F.map_from_entries(F.transform(F.map_entries(F.coalesce("metadata", F.create_map().cast(
             "map<string,array<string>>"))), lambda e: F.struct(e["key"], F.get(e["value"], 0)))).alias("metadata"),
-        country.alias("region"),
+        country.alias("region"), lg.language_sources(items).alias("language_sources"), C.fetch_facts().alias("fetch_metadata"),
+        C.declared_topics("article:section").alias("categories"), C.declared_topics("article:tag").alias("tags"),
     )
     main = cut(pj.main_content_of(pages), "main_text")
     content = main.select("capture_id", F.col("text").alias("content"))
@@ -173,8 +174,7 @@ def extract_documents_of(spark: SparkSession, base: str, pages: DataFrame, stats
                    + F.coalesce(F.size("addresses"), F.lit(0))) > 0
     extraction = F.struct(
         F.lit("main_content").alias("method"), F.col("author"), F.col("date"), F.col("sitename"),
-        F.lit(None).cast("array<string>").alias("categories"), F.lit(None).cast("array<string>").alias("tags"),
-        F.lit(None).cast("string").alias("fetch_metadata"),
+        F.col("categories"), F.col("tags"), F.to_json("fetch_metadata").alias("fetch_metadata"),
         F.lit(None).cast("double").alias("extraction_time"),
         word_count("content").alias("word_count"), F.length("content").cast("int").alias("character_count"),
         F.col("received_html_chars"), has_contact.alias("contact_us_extracted"),
@@ -182,7 +182,7 @@ def extract_documents_of(spark: SparkSession, base: str, pages: DataFrame, stats
                  F.lit("declared_or_generated").alias("mode")).alias("seo_description"),
         F.struct(F.when(F.col("declared_languages").isNotNull(), F.lit("extracted"))
                  .when(F.col("detected_languages").isNotNull(), F.lit("detected")).alias("method"),
-                 F.lit(None).cast("string").alias("source_details"),
+                 F.when(F.size("language_sources") > 0, F.to_json("language_sources")).alias("source_details"),
                  F.coalesce(F.when(F.col("declared_languages").isNotNull(), F.col("declared_count")),
                             F.size("detected_languages")).cast("int").alias("count")).alias("languages"),
         F.struct(F.col("method"), F.col("method").alias("source"), F.col("count")).alias("keywords"),
@@ -202,6 +202,32 @@ def extract_documents(spark: SparkSession, base: str) -> DataFrame:
     return extract_documents_of(spark, base, pages)
 
 
+def provenance_of(pages: DataFrame, detected: DataFrame) -> DataFrame:
+    """Where each page's languages came from, what the fetcher reported, and the categories and tags that the page declares.
+
+    ``pages``: parsed pages with capture_id, metadata, charset and page. ``detected``: the languages found in texts, by capture_id.
+    """
+    declared, _ = lg.declared_languages_cols(pj.items_of(pages))
+    about = pages.select(
+        "capture_id", declared.isNotNull().alias("declared"), lg.language_sources(pj.items_of(pages)).alias("language_sources"),
+        C.fetch_facts(F.col("charset")).alias("fetch_metadata"),
+        C.declared_topics("article:section").alias("categories"), C.declared_topics("article:tag").alias("tags"))
+    found = detected.where(F.size("languages") > 0).select("capture_id", F.lit(True).alias("found"))
+    method = F.when(F.col("declared"), "extracted").when(F.col("found"), "detected").otherwise("none")
+    return about.join(found, "capture_id", "left").select(
+        "capture_id", method.alias("language_method"), "language_sources", "fetch_metadata", "categories", "tags")
+
+
+def document_provenance(spark: SparkSession, base: str) -> DataFrame:
+    """Where each page's languages came from, what the fetcher reported, and its declared categories and tags."""
+    tune(spark)
+    captures = read_table(spark, base, "captures").withColumn("content_type", C.first_meta("Content-Type"))
+    admitted = C.admit_pages(C.decode_bodies(captures, keep=("url", "metadata", "content_type"))).where("reason IS NULL")
+    pages = C.page_elements(admitted.select("capture_id", "url", "metadata", "charset", "clean"))
+    pages = pj.materialize(spark, pages.withColumn("ld_items", J.page_items()))
+    return provenance_of(pages, pj.detected_languages_of(spark, base, pages))
+
+
 def merge_enrichment(spark: SparkSession, base: str) -> DataFrame:
     """Page metadata, completed with extracted fields.
 

@@ -117,6 +117,11 @@ def robots_blocked_due(spark: SparkSession, base: str) -> DataFrame:
     return dv.robots_blocked_due(due_urls(_t(spark, base, "frontier")), _t(spark, base, "robots"))
 
 
+def host_politeness_report(spark: SparkSession, base: str) -> DataFrame:
+    """Hosts with due urls, and whether one request a second is faster than their robots files ask for."""
+    return dv.host_politeness(due_urls(_t(spark, base, "frontier")), _t(spark, base, "robots"))
+
+
 def expand_frontier(spark: SparkSession, base: str, max_depth: int = 2) -> DataFrame:
     """Minimum crawl depth of every url reachable from the depth-0 frontier within ``max_depth``."""
     accepted = ur.url_filters(_t(spark, base, "url_rules"))
