@@ -77,9 +77,11 @@ def ingest_status(spark: SparkSession, events: DataFrame, run: str) -> EventStor
     quarantine = f"{run}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, bad = st.normalize_status_events(batch)
+        events = batch.dropDuplicates(["seq"]).persist()
+        good, bad = st.normalize_status_events(events, dedupe=False)
         SnapshotStore(spark, f"{quarantine}/b={batch_id}").publish(bad.withColumn("batch_id", F.lit(batch_id)), 0)
         store.append_new(good.withColumn("day", st.utc_day(F.col("ts"))))
+        events.unpersist()
 
     run_until_caught_up(events, handle, f"{run}/checkpoint", None)
     return store
@@ -143,7 +145,7 @@ def dedupe_discoveries_stream(spark: SparkSession, events: DataFrame, run: str,
             return
         raw = batch.filter(F.col("status") == "DISCOVERED")
         good, _ = st.normalize_status_events(raw)
-        good = good.withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(URL_BUCKETS)).cast("int"))
+        good = good.withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(URL_BUCKETS)).cast("int")).persist()
         buckets = store.append_new(good)
         touched = good.select("url").distinct()
         if not buckets:
@@ -153,6 +155,7 @@ def dedupe_discoveries_stream(spark: SparkSession, events: DataFrame, run: str,
         prev_v = latest_before(out, batch_id)
         kept = redone if prev_v is None else out.read(version=prev_v).join(touched, "url", "left_anti").unionByName(redone)
         out.publish(kept.select("seq", "url", "ts"), version=batch_id)
+        good.unpersist()
 
     run_until_caught_up(events, handle, f"{run}/checkpoint", None)
     return out
@@ -182,7 +185,8 @@ def crawl_metrics_stream(spark: SparkSession, events: DataFrame, run: str, width
         if batch_id in out.versions():
             return
         good, _ = st.normalize_status_events(batch)
-        days = store.append_new(good.withColumn("day", st.utc_day(F.col("ts"))))
+        good = good.withColumn("day", st.utc_day(F.col("ts"))).persist()
+        days = store.append_new(good)
         touched = good.select(F.window("ts", width).start.alias("window_start")).distinct()
         if not days:
             return
@@ -192,6 +196,7 @@ def crawl_metrics_stream(spark: SparkSession, events: DataFrame, run: str, width
         res = redone if prev_v is None else out.read(version=prev_v).join(
             touched, "window_start", "left_anti").unionByName(redone)
         out.publish(res, version=batch_id)
+        good.unpersist()
 
     run_until_caught_up(events, handle, f"{run}/checkpoint", None)
     return out
