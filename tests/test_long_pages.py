@@ -1,12 +1,14 @@
-"""Pages with long runs of characters; all texts are made up."""
+"""Pages with long runs of characters, and memory of the parse step; all texts are made up."""
 
 from __future__ import annotations
 
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from trawl.operators import contacts
+from trawl.operators import contacts, content
 
 
 def test_emails_beside_long_runs_are_found_in_linear_time(spark):
@@ -15,3 +17,15 @@ def test_emails_beside_long_runs_are_found_in_linear_time(spark):
     start = time.monotonic()
     found = spark.createDataFrame([(html,)], "html string").select("html", page).select(contacts.emails_col(F.col("html"))).first()[0]
     assert found == ["_y@b.org", "a@c.com", "x@a.de"] and time.monotonic() - start < 20
+
+
+def test_few_parsed_pages_are_held_at_once():
+    class Pages:
+        schema = T.StructType([T.StructField("capture_id", T.LongType()), T.StructField("clean", T.StringType())])
+
+        def mapInArrow(self, parse, schema):
+            return parse
+
+    batch = pa.RecordBatch.from_pydict({"capture_id": list(range(30)), "clean": ["<p>text</p>"] * 30})
+    parsed = list(content.page_elements(Pages())([batch]))
+    assert max(b.num_rows for b in parsed) <= 8 and [i for b in parsed for i in b.column(0).to_pylist()] == list(range(30))
