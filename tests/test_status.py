@@ -240,3 +240,21 @@ def test_a_stream_job_goes_on_in_its_run_folder(spark, tmp_path):
     arrive(("http://a/", "ERROR", 0, 3), ("http://a/", "FETCHED", 2, 2))  # late, and delivered again
     found = status_stream.crawl_metrics(spark, str(tmp_path), run).collect()
     assert sum(r.events for r in found) == 3 and SnapshotStore(spark, f"{run}/metrics").versions() == [0, 1]
+
+
+def test_a_late_discovery_changes_only_what_is_kept_after_it(spark, tmp_path):
+    from trawl.sources.snapshots import SnapshotStore
+
+    def arrive(*rows):
+        events = [("http://a/", "DISCOVERED", dt.datetime(2024, 1, day, 0, minute), seq, "parse") for seq, day, minute in rows]
+        spark.createDataFrame(events, STATUS_EVENTS).coalesce(1).write.mode("append").parquet(str(tmp_path / "status_events.parquet"))
+
+    run = str(tmp_path / "run")
+    arrive((1, 1, 0), (2, 3, 30), (3, 5, 0))
+    assert {r.seq for r in status_stream.dedupe_discoveries(spark, str(tmp_path), run).collect()} == {1, 2, 3}
+    # An event that is made up for the test and would be kept if a later batch still read the days before its own.
+    unread = spark.createDataFrame([(9, "http://a/", dt.datetime(2024, 1, 1, 2))], "seq bigint, url string, ts timestamp")
+    unread.write.mode("append").parquet(f"{run}/discoveries/day=2024-01-01")
+    arrive((4, 3, 0), (3, 5, 0), (5, 5, 59))  # late, delivered again, and too soon
+    assert {r.seq for r in status_stream.dedupe_discoveries(spark, str(tmp_path), run).collect()} == {1, 3, 4}
+    assert SnapshotStore(spark, f"{run}/kept").versions() == [0, 1]

@@ -25,7 +25,6 @@ from trawl.sources.tables import FRONTIER, read_table
 from trawl.streaming.common import EventStore, latest_before, run_until_caught_up, stream_table
 
 EVENT_COLUMNS = ["seq", "url", "status", "host", "ts", "stage"]
-URL_BUCKETS = 256  # partitions of the discovery store; a batch reads only the buckets of its urls
 
 
 # --------------------------------------------------------------------------
@@ -133,27 +132,33 @@ def dedupe_discoveries_stream(spark: SparkSession, events: DataFrame, run: str,
     """Kept discoveries, exact for any lateness.
 
     Each batch appends its raw-DISCOVERED events to an event store partitioned
-    by url hash bucket; the rule is then re-run for the urls the batch touched,
-    reading only their buckets, and their rows in the result snapshot are
-    replaced.
+    by day. Events can only change what is kept after them, so the rule is
+    re-run for each url from its first new event on, starting with the last
+    discovery kept before it. Only days since the oldest new event are read.
     """
-    store = EventStore(spark, f"{run}/discoveries", partition="bucket")
+    store = EventStore(spark, f"{run}/discoveries")
     out = SnapshotStore(spark, f"{run}/kept")
+    place = F.struct("ts", "seq")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in out.versions():
             return
         raw = batch.filter(F.col("status") == "DISCOVERED")
         good, _ = st.normalize_status_events(raw)
-        good = good.withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(URL_BUCKETS)).cast("int")).persist()
-        buckets = store.append_new(good)
-        touched = good.select("url").distinct()
-        if not buckets:
+        good = good.select("seq", "url", "ts", st.utc_day(F.col("ts")).alias("day")).persist()
+        days = store.append_new(good)
+        if not days:
             return
-        history = store.read_parts(buckets).join(touched, "url", "left_semi")
-        redone = st.dedupe_discoveries(history, gap_s)
         prev_v = latest_before(out, batch_id)
-        kept = redone if prev_v is None else out.read(version=prev_v).join(touched, "url", "left_anti").unionByName(redone)
+        if prev_v is None:
+            kept = st.dedupe_discoveries(store.read(), gap_s)
+        else:
+            since = good.groupBy("url").agg(F.min(place).alias("since"))
+            later = store.read().where(F.col("day") >= min(days)).join(since, "url").where(place >= F.col("since"))
+            before = out.read(version=prev_v).join(since, "url", "left").where(F.col("since").isNull() | (place < F.col("since")))
+            last = before.where("since IS NOT NULL").groupBy("url").agg(F.max(place).alias("last")).select("last.seq", "url", "last.ts")
+            redone = st.dedupe_discoveries(later.select("seq", "url", "ts").unionByName(last), gap_s)
+            kept = before.select("seq", "url", "ts").unionByName(redone.join(last.select("seq"), "seq", "left_anti"))
         out.publish(kept.select("seq", "url", "ts"), version=batch_id)
         good.unpersist()
 
