@@ -258,3 +258,8 @@ def test_a_late_discovery_changes_only_what_is_kept_after_it(spark, tmp_path):
     arrive((4, 3, 0), (3, 5, 0), (5, 5, 59))  # late, delivered again, and too soon
     assert {r.seq for r in status_stream.dedupe_discoveries(spark, str(tmp_path), run).collect()} == {1, 3, 4}
     assert SnapshotStore(spark, f"{run}/kept").versions() == [0, 1]
+
+
+def test_metrics_keep_only_what_they_count(spark, tmp_path):
+    status_stream.crawl_metrics(spark, data_dir("sf0.001"), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "events")).columns == ["seq", "url", "status", "ts", "day"]

@@ -190,7 +190,7 @@ def crawl_metrics_stream(spark: SparkSession, events: DataFrame, run: str, width
         if batch_id in out.versions():
             return
         good, _ = st.normalize_status_events(batch)
-        good = good.withColumn("day", st.utc_day(F.col("ts"))).persist()
+        good = good.select("seq", "url", "status", "ts", st.utc_day(F.col("ts")).alias("day")).persist()
         days = store.append_new(good)
         touched = good.select(F.window("ts", width).start.alias("window_start")).distinct()
         if not days:
