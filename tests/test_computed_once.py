@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trawl.functions.urls import host_of
 from trawl.operators import content as C
 
 PAGES = T.StructType([T.StructField("html", T.StringType()), T.StructField("page", C.PAGE_SCHEMA)])
@@ -21,3 +23,8 @@ def pages(spark, html=None, anchors=()):
 
 def test_body_text(spark):
     assert times(pages(spark).select(C.body_text_col().alias("text")), "regexp_replace(") == 1
+
+
+def test_host(spark):
+    urls = spark.range(1).select(F.concat(F.lit("http://A:80/"), "id").alias("url"))
+    assert times(urls.select(host_of("url", unknown="unknown").alias("host")), "lower(") == 1
