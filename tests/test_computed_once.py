@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trawl.functions.urls import host_of
+from trawl.operators import contacts as ct
 from trawl.operators import content as C
 
 PAGES = T.StructType([T.StructField("html", T.StringType()), T.StructField("page", C.PAGE_SCHEMA)])
@@ -28,3 +29,17 @@ def test_body_text(spark):
 def test_host(spark):
     urls = spark.range(1).select(F.concat(F.lit("http://A:80/"), "id").alias("url"))
     assert times(urls.select(host_of("url", unknown="unknown").alias("host")), "lower(") == 1
+
+
+def test_emails(spark):
+    assert times(pages(spark).select(ct.emails_col(F.col("html")).alias("emails")), "regexp_extract_all(") == 1
+
+
+def test_profiles_of_all_platforms(spark):
+    html = "see https://facebook.com/share?u=HTTPS://www.x.com/b, <a href='https://t.me/c'>c</a>"
+    found = pages(spark, html, [" https://www.xing.com/d ", "/e"]).select(ct.social_col(F.col("html")).alias("found"))
+    assert times(found, "regexp_extract_all(") == 1
+    assert found.first().found == {
+        "facebook": ["https://facebook.com/share?u=HTTPS://www.x.com/b,"], "twitter": ["HTTPS://www.x.com/b,"], "telegram": ["https://t.me/c"],
+        "xing": ["https://www.xing.com/d"]}
+    assert pages(spark, "none").select(ct.social_col(F.col("html"))).first()[0] is None
