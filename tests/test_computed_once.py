@@ -31,6 +31,13 @@ def test_host(spark):
     assert times(urls.select(host_of("url", unknown="unknown").alias("host")), "lower(") == 1
 
 
+def test_host_takes_one_search(spark):
+    odd = ["HTTP://me:x@A.de:80/b@c", "http://[::1]:8/", " ftp://a?b\n", "http://a/#b\nc", "//a", "http://@/", None]
+    hosts = spark.createDataFrame(spark.sparkContext.parallelize([(u,) for u in odd], 1), "url string").select(host_of("url").alias("host"))
+    assert times(hosts, "regexp_extract(") == 1
+    assert [r.host for r in hosts.collect()] == ["a.de", "[::1]", "a", None, None, None, None]
+
+
 def test_emails(spark):
     assert times(pages(spark).select(ct.emails_col(F.col("html")).alias("emails")), "regexp_extract_all(") == 1
 

@@ -76,11 +76,10 @@ def ingest_status(spark: SparkSession, events: DataFrame, run: str) -> EventStor
     quarantine = f"{run}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = batch.dropDuplicates(["seq"]).persist()
-        good, bad = st.normalize_status_events(events, dedupe=False)
-        SnapshotStore(spark, f"{quarantine}/b={batch_id}").publish(bad.withColumn("batch_id", F.lit(batch_id)), 0)
+        good, bad = st.normalize_status_events(batch, dedupe=False)
+        bad = bad.dropDuplicates(["seq"]).withColumn("batch_id", F.lit(batch_id))
+        SnapshotStore(spark, f"{quarantine}/b={batch_id}").publish(bad, 0)
         store.append_new(good.withColumn("day", st.utc_day(F.col("ts"))))
-        events.unpersist()
 
     run_until_caught_up(events, handle, f"{run}/checkpoint", None)
     return store
