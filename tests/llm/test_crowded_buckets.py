@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from trawl.llm import near_duplicates as module
 from trawl.llm.near_duplicates import near_duplicates, shingles, similarity
 from trawl.llm.ordering import prepare
 from trawl.llm.prefix_join import candidates
@@ -61,3 +62,12 @@ def test_prefixes_meet_for_every_near_pair(spark):
     near = near_pairs(texts)
     assert near and near <= found
     assert len(found) < len(texts) * (len(texts) - 1) / 2
+
+
+def test_texts_that_are_not_needed_are_left_out_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(module, "cut", lambda df, name: df)
+    docs = spark.range(60).select("id", F.concat(F.lit("text "), "id").alias("text")).withColumn("key", module._key(F.col("text")))
+    wanted = docs.where("id % 7 = 0").select("key")
+    packed = module._packed(docs, wanted)
+    assert "Join" not in packed._jdf.queryExecution().optimizedPlan().toString()
+    assert {bytes(r.key) for r in packed.collect()} == {bytes(r.key) for r in wanted.collect()}

@@ -35,6 +35,9 @@ BANDS, ROWS = 20, 5
 #: Groups of one bucket whose centres are compared with every text of the bucket before the exact join.
 CENTRES = 8
 
+#: Bits of a key that tell whether its text is needed. Up to some ten million keys, few texts are kept by mistake.
+MARK_BITS = 26
+
 _HASH = RollingHash(seed=1, fold_case=True)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -119,13 +122,32 @@ def _bands(docs: DataFrame) -> DataFrame:
     return cut(signed.groupBy("key").agg(F.first("bands").alias("bands")), "near-signatures").select("key", F.explode("bands").alias("band"))
 
 
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A bitmap of the first ``MARK_BITS`` bits of the keys; it takes 8 MB for any number of keys."""
+    place = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("bigint")
+    place = F.shiftright(place, 32 - MARK_BITS) + 1  # Spark counts the places of a bitmap from 1
+    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
+    for row in parts.toArrow().to_pylist():
+        end = row["part"] * len(row["bits"])
+        marks[end - len(row["bits"]) : end] = np.frombuffer(row["bits"], np.uint8)
+    return marks
+
+
 def _packed(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``key`` and the packed shingles of the ``wanted`` keys' texts. This is the only time that texts are shuffled.
+    """``key`` and the packed shingles of the ``wanted`` keys' texts, and of the few others whose keys start alike.
 
-    Every search round moves what is packed here, so 32 bits stand for a shingle, and counts are left out if all are one.
+    Other texts are left out where they are read, so texts are never shuffled. Every search round moves what is
+    packed here, so 32 bits stand for a shingle, and counts are left out if all are one.
     """
+    marks = _marks(wanted)
+
+    def marked(batch: pa.RecordBatch) -> pa.RecordBatch:
+        start = buffers(batch.column("key"))[0].reshape(-1, 16)[:, :4].copy().view(">u4").ravel() >> np.uint32(32 - MARK_BITS)
+        return batch.filter(pa.array((marks[start >> 3] >> (start & 7) & 1).astype(bool)))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in blocks(map(marked, batches), "text"):
             text, shingle, weight = shingles(batch.column("text"))
             short = (shingle >> np.uint64(32)).astype("<u4")  # still in order within a text
             new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (short[1:] != short[:-1]))[: len(text)])
@@ -136,7 +158,7 @@ def _packed(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             parts = [[short[i:j].tobytes() for i, j in spans], [b"" if (weight[i:j] == 1).all() else weight[i:j].astype("<u4").tobytes() for i, j in spans]]
             yield pa.RecordBatch.from_arrays([batch.column("key"), *(pa.array(p, pa.binary()) for p in parts)], ["key", "shingles", "counts"])
 
-    texts = docs.select("key", "text").join(wanted, "key").mapInArrow(pack, "key binary, shingles binary, counts binary")
+    texts = docs.select("key", "text").mapInArrow(pack, "key binary, shingles binary, counts binary")
     return cut(texts.groupBy("key").agg(F.first("shingles").alias("s"), F.first("counts").alias("c")), "near-shingles")
 
 
@@ -215,7 +237,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     shared = cut(shared.select("band", "key").join(meets, "key"), "near-shared")
     leaders = shared.groupBy("band").agg(F.max("by").alias("leader")).select("band", F.col("leader.b").alias("b"))
     tried = cut(shared.join(leaders, "band").where("key != b").select(*_ordered("key", "b")).distinct(), "near-pairs")
-    packed = _packed(keyed, tried.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    packed = _packed(keyed, tried.select(F.explode(F.array("a", "b")).alias("key")))
     links = _verified(packed, tried, threshold)
     labels = components(links)
 
