@@ -42,6 +42,25 @@ def test_emails(spark):
     assert times(pages(spark).select(ct.emails_col(F.col("html")).alias("emails")), "regexp_extract_all(") == 1
 
 
+def test_guessed_addresses(spark):
+    found = ct.guessed_addresses(pages(spark).withColumn("capture_id", F.lit(1)))
+    assert times(found, "regexp_replace(") == 1
+
+
+def test_phone_numbers(spark):
+    plan = [{"region": "DE", "calling_code": "49", "trunk_prefix": "0", "min_len": 4, "max_len": 13}]
+    number, _ = ct.normalize_phone(F.col("html"), F.lit("DE"), plan)
+    found = pages(spark, "030 1234567 ext. 8").select(number.alias("number"))  # a number made up for the test
+    assert times(found, "regexp_replace(") == 2
+    assert found.first().number == "+49301234567"
+
+
+def test_emails_between_tags(spark):
+    html = "<a>a@b.example</a>c@d.example_e@f.example<b>@g.example"  # addresses made up for the test
+    found = pages(spark, html, ["MAILTO: h@i.example?subject=x"]).select(ct.emails_col(F.col("html")))
+    assert found.first()[0] == ["_e@f.example", "a@b.example", "c@d.example", "h@i.example"]
+
+
 def test_profiles_of_all_platforms(spark):
     html = "see https://facebook.com/share?u=HTTPS://www.x.com/b, <a href='https://t.me/c'>c</a>"
     found = pages(spark, html, [" https://www.xing.com/d ", "/e"]).select(ct.social_col(F.col("html")).alias("found"))
